@@ -34,12 +34,13 @@ def catalogue_counts(songs: DataFrame) -> DataFrame:
     )
 
 
-def approx_catalogue_counts(songs: DataFrame, rsd: float = 0.005, exact_below: int = 1000) -> DataFrame:
-    """The catalogue counts from HyperLogLog++ sketches, exact for small counts.
+def approx_catalogue_counts(songs: DataFrame, lg_k: int = 16, exact_below: int = 1000) -> DataFrame:
+    """The catalogue counts from mergeable HyperLogLog sketches, exact for small counts.
 
-    One pass builds five sketches.  Any estimate under twice ``exact_below``
-    is recounted exactly in a second, cheap pass: a small distinct set
-    aggregates to a few rows per task.
+    One pass builds five sketches of ``2**lg_k`` buckets (relative standard
+    error about ``1.04 / 2**(lg_k / 2)``, 0.4% for the default).  Any estimate
+    under twice ``exact_below`` is recounted exactly in a second, cheap pass:
+    a small distinct set aggregates to a few rows per task.
     """
     def nz(c: str) -> Column:
         return F.when(non_empty(c), F.col(c))
@@ -49,13 +50,16 @@ def approx_catalogue_counts(songs: DataFrame, rsd: float = 0.005, exact_below: i
         "song_ids": nz("song_id"),
         "artists": nz("artist_id"),
         "releases": nz("release"),
-        "artist_releases": F.when(non_empty("artist_id") & non_empty("release"), F.concat_ws("\u0001", "artist_id", "release")),
+        "artist_releases": F.when(
+            non_empty("artist_id") & non_empty("release"),
+            F.concat(F.length("artist_id").cast("string"), F.lit(":"), F.col("artist_id"), F.col("release")),
+        ),
     }
-    est = songs.agg(*[F.approx_count_distinct(e, rsd).alias(k) for k, e in exprs.items()]).collect()[0].asDict()
+    sketches = songs.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(e, lg_k)).alias(k) for k, e in exprs.items()])
+    est = sketches.collect()[0].asDict()
     small = [k for k, v in est.items() if v < 2 * exact_below]
     if small:
-        exact_exprs = {**exprs, "artist_releases": _pair("artist_id", "release")}
-        exact = songs.agg(*[F.count_distinct(exact_exprs[k]).alias(k) for k in small]).collect()[0].asDict()
+        exact = songs.agg(*[F.count_distinct(exprs[k]).alias(k) for k in small]).collect()[0].asDict()
         est.update(exact)
     spark = songs.sparkSession
     return spark.createDataFrame([tuple(int(est[k]) for k in exprs)], ", ".join(f"{k} BIGINT" for k in exprs))

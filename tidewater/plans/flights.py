@@ -157,7 +157,7 @@ FLIGHT_QUALITY_REPORT_SQL = (
 LATEST_FLIGHT_VERSIONS_SQL = (
     "SELECT year, month, day, carrier, flight_num, origin, dest, arr_delay, cancelled, loaded_at FROM ("
     "SELECT *, row_number() OVER (PARTITION BY year, month, day, carrier, flight_num, origin "
-    "ORDER BY loaded_at DESC, arr_delay DESC NULLS LAST) AS rn FROM flights WHERE carrier IS NOT NULL) WHERE rn = 1"
+    "ORDER BY loaded_at DESC, arr_delay DESC NULLS LAST, dest DESC NULLS LAST, cancelled DESC NULLS LAST) AS rn FROM flights WHERE carrier IS NOT NULL) WHERE rn = 1"
 )
 
 FLIGHT_ACTIVITY_SQL = f"WITH {_ACTIVITY_CTE} SELECT kind, code, n FROM activity"
