@@ -2,14 +2,16 @@
 
 Text is written as RFC 4180 CSV: every field quoted, quotes doubled, blanks
 kept, so titles with commas, semicolons, quotes or line breaks read back
-exactly.  NULL is written as an unquoted empty field, the empty string as
-``""``.
+exactly.  The empty string is written as ``""`` and NULL as a quoted NUL
+character, a value that never occurs in text, so both survive the round trip.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+NULL_MARKER = "\u0000"
+
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -18,6 +20,7 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "emptyValue": '""',
+    "nullValue": NULL_MARKER,
 }
 READ_OPTIONS = {
     "header": "true",
@@ -27,6 +30,8 @@ READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "FAILFAST",
+    "emptyValue": "",
+    "nullValue": NULL_MARKER,
 }
 
 SONG_CLUSTERS_SCHEMA = "centroid_x double, centroid_y double, song_id string, title string, x double, y double"
