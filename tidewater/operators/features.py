@@ -96,7 +96,7 @@ def play_counts(plays: DataFrame) -> DataFrame:
     """Total plays and listeners per song; repeated (user, song) rows count once."""
     once = plays.dropDuplicates(["user_id", "song_id"])
     return once.groupBy("song_id").agg(
-        F.sum("plays").cast("long").alias("play_count"), F.count_distinct("user_id").alias("listeners")
+        F.sum("plays").cast("long").alias("play_count"), F.count("user_id").alias("listeners")
     )
 
 

@@ -123,6 +123,19 @@ def valid_flights(flights: DataFrame) -> DataFrame:
     return flights.filter(is_valid()).distinct()
 
 
+def valid_flights_by_date(valid_rows: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Distinct rows, range-partitioned by date and flight for a write by year and month.
+
+    The range shuffle both removes repeats (equal rows share a range, so the
+    distinct needs no second exchange) and gives each task a contiguous
+    slice of dates: a task writes into one or two month folders instead of
+    every month, which keeps the file count near the task count.  The key
+    ends in the flight number, so one busy day is still split over tasks.
+    """
+    n = partitions or int(valid_rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return valid_rows.repartitionByRange(n, "year", "month", "day", "carrier", "flight_num", "origin").distinct()
+
+
 def tag_failures(flights: DataFrame) -> DataFrame:
     """Adds ``failed_rule``: the first rule the row fails, NULL when valid."""
     return flights.withColumn("failed_rule", first_failed_rule())

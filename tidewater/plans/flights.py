@@ -27,9 +27,8 @@ def clean_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     out = run_folder(spark, "clean_flights")
     tagged = ops.tag_failures(_flights(spark, tables_dir))
-    valid = tagged.filter(F.col("failed_rule").isNull()).drop("failed_rule").distinct()
-    (valid.sortWithinPartitions("year", "month")
-        .write.mode("overwrite").partitionBy("year", "month").parquet(f"{out}/valid"))
+    valid = ops.valid_flights_by_date(tagged.filter(F.col("failed_rule").isNull()).drop("failed_rule"))
+    valid.write.mode("overwrite").partitionBy("year", "month").parquet(f"{out}/valid")
     (tagged.filter(F.col("failed_rule").isNotNull())
         .write.mode("overwrite").partitionBy("failed_rule").parquet(f"{out}/quarantine"))
     stored = spark.read.parquet(f"{out}/valid")
