@@ -113,7 +113,7 @@ def train_random_forest_downloads(spark: SparkSession, tables_dir: str) -> DataF
 def _boosted(spark: SparkSession, tables_dir: str, mode: str = "train", folder: str | None = None):
     train, test = _split_frames(spark, tables_dir)
     folder = folder or run_folder(spark, "models")
-    model = models.train_or_load(train.cache(), folder, "gbt", mode, **GBT_PARAMS)
+    model = models.train_or_load(train, folder, "gbt", mode, **GBT_PARAMS)
     return model, test
 
 

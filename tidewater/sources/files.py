@@ -21,6 +21,8 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "emptyValue": '""',
     "nullValue": NULL_MARKER,
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 READ_OPTIONS = {
     "header": "true",
@@ -79,3 +81,68 @@ def write_training_layout(df: DataFrame, path: str, layout: str) -> None:
 def read_training_layout(spark: SparkSession, path: str, layout: str) -> DataFrame:
     """Read a saved training table of ``layout``; repeated rows are dropped."""
     return read_delimited(spark, path, layout_schema(layout)).distinct()
+
+
+def read_corpus(spark: SparkSession, path: str) -> DataFrame:
+    """Every text file under ``path`` as (doc_id, line_no, line).
+
+    ``doc_id`` is the file name and ``line_no`` counts from 1 within a file.
+    Files are read with the splittable line reader, so a large file is spread
+    over many tasks; line numbers come from each split's own row order plus
+    the line counts of the file's earlier splits (one row per split).
+    """
+    from pyspark.sql import functions as F
+    from pyspark.sql.window import Window
+
+    raw = spark.read.text(path).select(
+        F.col("_metadata.file_name").alias("doc_id"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_id"),
+        F.col("value").alias("line"),
+    )
+    in_block = raw.withColumn("_n", F.row_number().over(Window.partitionBy("doc_id", "_block").orderBy("_id")))
+    blocks = raw.groupBy("doc_id", "_block").agg(F.count(F.lit(1)).alias("_size"))
+    offsets = blocks.withColumn(
+        "_offset",
+        F.coalesce(
+            F.sum("_size").over(Window.partitionBy("doc_id").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ),
+    ).select("doc_id", "_block", "_offset")
+    numbered = in_block.join(offsets, ["doc_id", "_block"])
+    return numbered.select("doc_id", (F.col("_offset") + F.col("_n")).cast("int").alias("line_no"), "line")
+
+
+def read_delimited_table(spark: SparkSession, path: str, name: str, sep: str = ";", header: bool = True) -> DataFrame:
+    """A raw delimited export of table ``name`` with its declared types.
+
+    Every field is read as text and converted with ``try_cast`` (through
+    double for integers, so ``5.00`` parses), so a malformed value becomes
+    NULL instead of failing the job; non-finite numbers become NULL too.
+    Header lines repeated inside the files are dropped.
+    """
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    from tidewater.sources.tables import SCHEMAS
+
+    schema = SCHEMAS[name]
+    as_text = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
+    options = {**READ_OPTIONS, "mode": "PERMISSIVE", "header": str(header).lower(), "sep": sep}
+    raw = spark.read.schema(as_text).options(**options).csv(path)
+    first = schema.fields[0].name
+    raw = raw.filter(F.col(first).isNull() | (F.col(first) != F.lit(first)))
+    cols = []
+    for f in schema.fields:
+        c = F.col(f.name)
+        if isinstance(f.dataType, (T.IntegerType, T.LongType)):
+            d = F.expr(f"try_cast(`{f.name}` AS DOUBLE)")
+            cols.append(F.when(d == F.floor(d), d).cast(f.dataType).alias(f.name))
+        elif isinstance(f.dataType, T.DoubleType):
+            d = F.expr(f"try_cast(`{f.name}` AS DOUBLE)")
+            cols.append(F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d).alias(f.name))
+        elif isinstance(f.dataType, T.StringType):
+            cols.append(c)
+        else:
+            cols.append(F.expr(f"try_cast(`{f.name}` AS {f.dataType.simpleString()})").alias(f.name))
+    return raw.select(*cols)
