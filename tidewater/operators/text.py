@@ -158,43 +158,40 @@ def corpus_neighbourhoods(lines: DataFrame, scores: Column, k: int = 2) -> DataF
 
     Tokens are ordered by (doc_id, line_no, pos); frames cross line and file
     ends and are clipped at the two ends of the corpus.  Lines are
-    range-partitioned on (doc_id, line_no) and checkpointed.  A first small
-    job takes the first and last ``k`` token scores of every partition, from
-    which the driver works out, per partition, the ``k`` scores just before
-    and after it (a handful of numbers per partition).  Each partition then
+    range-partitioned on (doc_id, line_no) and checkpointed.  A first narrow
+    pass (no shuffle) takes the first and last ``k`` token scores of every
+    partition, from which the driver works out, per partition, the ``k``
+    scores just before and after it (a handful of numbers per partition).  Each partition then
     computes its sums in one vectorised pass and pre-aggregates by word.
     """
-    from pyspark.sql.window import Window
-
     from tidewater.operators.sequence import range_sorted
 
     words = lines.select("doc_id", "line_no", line_words(F.col("line")).alias("w")).filter(F.size("w") > 0)
     scored = words.select("doc_id", "line_no", "w", F.transform("w", lambda x: word_score(x, scores)).alias("s"))
     ranged = range_sorted(scored, ["doc_id", "line_no"])
 
-    order = Window.partitionBy("_part").orderBy("doc_id", "line_no")
-    edges = (
-        ranged.select(
-            "_part", "doc_id", "line_no",
-            F.slice("s", 1, k).alias("head"),
-            F.slice("s", F.greatest(F.size("s") - k + 1, F.lit(1)), k).alias("tail"),
-            F.row_number().over(order).alias("_rn"),
-            F.count(F.lit(1)).over(Window.partitionBy("_part")).alias("_cnt"),
-        )
-        .filter((F.col("_rn") <= k) | (F.col("_rn") > F.col("_cnt") - k))
-        .collect()
-    )
-    by_part: dict[int, list] = {}
-    for r in edges:
-        by_part.setdefault(r["_part"], []).append(r)
-    parts = sorted(by_part)
-    first: dict[int, list[int]] = {}
-    last: dict[int, list[int]] = {}
-    for p in parts:
-        rows = sorted(by_part[p], key=lambda r: r["_rn"])
-        first[p] = [v for r in rows if r["_rn"] <= k for v in r["head"]][:k]
-        tails = [v for r in rows if r["_rn"] > r["_cnt"] - k for v in r["tail"]]
-        last[p] = tails[-k:] if tails else []
+    def edge_rows(batches):
+        """Per partition: its part id, first ``k`` token scores and last ``k`` token scores."""
+        import pandas as pd
+
+        part, head, tail = None, [], []
+        for b in batches:
+            if len(b) == 0:
+                continue
+            part = int(b["_part"].iloc[0])
+            # every line holds at least one token, so k lines at each end suffice
+            for scores in b["s"].iloc[:k]:
+                if len(head) < k:
+                    head.extend(list(scores)[: k - len(head)])
+            for scores in b["s"].iloc[-k:]:
+                tail = (tail + list(scores)[-k:])[-k:]
+        if part is not None:
+            yield pd.DataFrame({"_part": [part], "head": [head], "tail": [tail]})
+
+    edges = ranged.select("_part", "s").mapInPandas(edge_rows, "_part int, head array<int>, tail array<int>").collect()
+    parts = sorted(r["_part"] for r in edges)
+    first = {r["_part"]: list(r["head"]) for r in edges}
+    last = {r["_part"]: list(r["tail"]) for r in edges}
     contexts: dict[int, tuple[list[int], list[int]]] = {}
     running: list[int] = []
     for p in parts:

@@ -137,7 +137,7 @@ def read_delimited_table(spark: SparkSession, path: str, name: str, sep: str = "
         c = F.col(f.name)
         if isinstance(f.dataType, (T.IntegerType, T.LongType)):
             d = F.expr(f"try_cast(`{f.name}` AS DOUBLE)")
-            cols.append(F.when(d == F.floor(d), d).cast(f.dataType).alias(f.name))
+            cols.append(F.when(d == F.floor(d), d).try_cast(f.dataType).alias(f.name))
         elif isinstance(f.dataType, T.DoubleType):
             d = F.expr(f"try_cast(`{f.name}` AS DOUBLE)")
             cols.append(F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d).alias(f.name))
