@@ -94,13 +94,18 @@ def hottest_genres(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def catalogue_statistics(songs: DataFrame, terms: DataFrame) -> dict[str, DataFrame]:
-    """The thirteen catalogue statistics, by output name."""
+    """The thirteen catalogue statistics, by output name.
+
+    The three distinct counts come from one aggregate, evaluated once (one
+    row) and shared by their three outputs.
+    """
+    spark = songs.sparkSession
     profiles = ops.artist_profiles(songs)
-    counts = ops.catalogue_counts(songs)
+    counts = ops.catalogue_counts(songs).collect()[0]
     return {
-        "distinct_tracks": counts.select("tracks"),
-        "distinct_artists": counts.select("artists"),
-        "distinct_albums": counts.select("releases"),
+        "distinct_tracks": spark.createDataFrame([(counts["tracks"],)], "tracks bigint"),
+        "distinct_artists": spark.createDataFrame([(counts["artists"],)], "artists bigint"),
+        "distinct_albums": spark.createDataFrame([(counts["releases"],)], "releases bigint"),
         "loudest_songs": ops.top_tracks(songs, "loudness"),
         "longest_songs": ops.top_tracks(songs, "duration"),
         "fastest_songs": ops.top_tracks(songs, "tempo"),
@@ -114,20 +119,29 @@ def catalogue_statistics(songs: DataFrame, terms: DataFrame) -> dict[str, DataFr
     }
 
 
-def catalogue_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def catalogue_report(spark: SparkSession, tables_dir: str, parallel_jobs: int = 4) -> DataFrame:
     """The whole catalogue statistics job: thirteen outputs written in one run.
 
-    The three distinct counts share one aggregate.  Each output is written
-    as quoted CSV with a header; the returned frame lists every output with
-    its row count and folder.
+    The outputs are independent, so up to ``parallel_jobs`` of them are
+    submitted at once and share the cluster.  Each is written as quoted CSV
+    with a header; the returned frame lists every output with its row count
+    and folder.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
+    from tidewater.sources.files import READ_OPTIONS, write_delimited
+
     out = run_folder(spark, "catalogue_report")
     stats = catalogue_statistics(_songs(spark, tables_dir), _terms(spark, tables_dir))
-    rows = []
-    for name, df in stats.items():
+
+    def write(item):
+        name, df = item
         path = f"{out}/{name}"
-        df.coalesce(1).write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
-        rows.append((name, spark.read.option("header", True).csv(path).count(), path))
+        write_delimited(df.coalesce(1), path)
+        return name, spark.read.options(**READ_OPTIONS).csv(path).count(), path
+
+    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+        rows = list(pool.map(write, stats.items()))
     return spark.createDataFrame(rows, "output string, rows bigint, path string")
 
 
