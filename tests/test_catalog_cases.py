@@ -89,3 +89,9 @@ def test_approx_counts_within_bounds(spark, sf001):
             assert approx[k] == v
         else:
             assert abs(approx[k] - v) <= 0.02 * v
+
+
+def test_catalogue_report_outputs(spark, sf001):
+    rows = {r["output"]: r["rows"] for r in jobs.catalogue_report(spark, sf001).collect()}
+    assert len(rows) == 13
+    assert rows["loudest_songs"] == 5 and rows["common_title_words"] == 100 and rows["distinct_tracks"] == 1

@@ -66,3 +66,12 @@ def test_profile_uses_only_earlier_years(spark, sf001):
     assert prof.filter(F.col("flights") <= 0).count() == 0
     years = {r["year"] for r in spark.read.parquet(f"{sf001}/route_requests.parquet").select("year").collect()}
     assert {r["before_year"] for r in prof.select("before_year").distinct().collect()} <= years
+
+
+def test_restricted_profile_gives_same_connections(spark, odd):
+    from tests.conftest import assert_rows_equal
+    from tidewater.sources.tables import read_table
+
+    req = read_table(spark, odd, "route_requests")
+    full = ops.two_hop_connections(jobs._profile(spark, odd, req), req).collect()
+    assert_rows_equal(jobs.two_hop_connections(spark, odd).collect(), full)

@@ -59,6 +59,22 @@ def leg_delay_profile(flights: DataFrame, request_years: list[int]) -> DataFrame
     )
 
 
+def relevant_history(flights: DataFrame, requests: DataFrame) -> DataFrame:
+    """Flight rows that can be a leg of some request: leaving a requested origin
+    or reaching a requested destination in a requested month.
+
+    Two semi joins against the (small) request keys run inside the scan
+    stage, so the profile is only aggregated for legs a request can use;
+    a row matching both sides appears twice and is removed by the profile's
+    exact-repeat removal.
+    """
+    origins = requests.select("month", "origin").distinct()
+    dests = requests.select("month", "dest").distinct()
+    return flights.join(origins, ["month", "origin"], "left_semi").unionByName(
+        flights.join(dests, ["month", "dest"], "left_semi")
+    )
+
+
 def two_hop_connections(profile: DataFrame, requests: DataFrame, min_layover: int = MIN_LAYOVER,
                         max_layover: int = MAX_LAYOVER) -> DataFrame:
     """Every feasible (first leg, second leg) pair per request.

@@ -19,6 +19,12 @@ def _profile(spark: SparkSession, tables_dir: str, requests: DataFrame) -> DataF
     return ops.leg_delay_profile(read_table(spark, tables_dir, "flights"), _request_years(requests))
 
 
+def _request_profile(spark: SparkSession, tables_dir: str, requests: DataFrame) -> DataFrame:
+    """The profile restricted to legs that can serve one of ``requests``."""
+    flights = ops.relevant_history(read_table(spark, tables_dir, "flights"), requests)
+    return ops.leg_delay_profile(flights, _request_years(requests))
+
+
 def leg_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The routing model, stored partitioned by month and returned as stored."""
     requests = read_table(spark, tables_dir, "route_requests")
@@ -30,12 +36,12 @@ def leg_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def two_hop_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
     requests = read_table(spark, tables_dir, "route_requests")
-    return ops.two_hop_connections(_profile(spark, tables_dir, requests), requests)
+    return ops.two_hop_connections(_request_profile(spark, tables_dir, requests), requests)
 
 
 def _recommended(spark: SparkSession, tables_dir: str) -> DataFrame:
     requests = read_table(spark, tables_dir, "route_requests")
-    return ops.recommend(ops.two_hop_connections(_profile(spark, tables_dir, requests), requests), requests)
+    return ops.recommend(ops.two_hop_connections(_request_profile(spark, tables_dir, requests), requests), requests)
 
 
 _REC_COLUMNS = ["request_id", "hub", "leg1_carrier", "leg1_crs_dep", "leg1_crs_arr", "leg2_carrier", "leg2_crs_dep",
