@@ -3,7 +3,7 @@
 import pytest
 
 from tests.conftest import assert_rows_equal, duck
-from tidewater.plans import catalog, clustering, downloads, flights, text
+from tidewater.plans import catalog, clustering, downloads, flights, routing, text
 
 CASES = [
     (catalog.catalogue_counts, catalog.CATALOGUE_COUNTS_SQL),
@@ -52,6 +52,10 @@ CASES = [
     (downloads.impute_song_features, downloads.IMPUTE_SONG_FEATURES_SQL),
     (downloads.jam_counts, downloads.JAM_COUNTS_SQL),
     (downloads.play_counts, downloads.PLAY_COUNTS_SQL),
+    (routing.leg_delay_profile, routing.LEG_DELAY_PROFILE_SQL),
+    (routing.two_hop_connections, routing.TWO_HOP_CONNECTIONS_SQL),
+    (routing.recommend_itineraries, routing.RECOMMEND_ITINERARIES_SQL),
+    (routing.backtest_itineraries, routing.BACKTEST_ITINERARIES_SQL),
 ]
 
 

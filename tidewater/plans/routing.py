@@ -67,3 +67,67 @@ def parse_itinerary_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
 def backtest_itineraries(spark: SparkSession, tables_dir: str) -> DataFrame:
     flights = read_table(spark, tables_dir, "flights")
     return ops.backtest(_recommended(spark, tables_dir), fl.valid_flights(flights))
+
+
+# Reference SQL (DuckDB) over ``flights`` and ``route_requests``.
+def _reference_sql():
+    from tidewater.plans.flights import _COMPLETE, _HHMM, _RANGE, _SCHEDULE_MINUTES, _VALID_CTE
+
+    profile = (
+        "years AS (SELECT DISTINCT year AS before_year FROM route_requests), "
+        f"hist AS (SELECT DISTINCT * FROM flights WHERE {_RANGE} AND {_COMPLETE} AND {_SCHEDULE_MINUTES} "
+        "AND coalesce(cancelled IN (0, 1), false) AND (coalesce(cancelled = 1, false) OR arr_delay IS NOT NULL)), "
+        "profile AS (SELECT y.before_year, origin, dest, crs_dep, crs_arr, month, carrier, "
+        "avg(CASE WHEN cancelled = 1 THEN 720.0 ELSE greatest(arr_delay, 0) END) AS mean_delay, "
+        "count(*)::BIGINT AS flights FROM hist JOIN years y ON hist.year < y.before_year "
+        "GROUP BY y.before_year, origin, dest, crs_dep, crs_arr, month, carrier)"
+    )
+    layover = f"({_HHMM.format(t='p2.crs_dep')} - {_HHMM.format(t='p1.crs_arr')} - p1.mean_delay)"
+    connections = (
+        f"{profile}, conn AS (SELECT r.request_id, p1.dest AS hub, p1.carrier AS leg1_carrier, "
+        "p1.crs_dep AS leg1_crs_dep, p1.crs_arr AS leg1_crs_arr, p2.carrier AS leg2_carrier, p2.crs_dep AS leg2_crs_dep, "
+        "p2.crs_arr AS leg2_crs_arr, p1.mean_delay AS leg1_mean_delay, p2.mean_delay AS leg2_mean_delay, "
+        "r.year, r.month, r.day, r.origin AS r_origin, r.dest AS r_dest FROM route_requests r "
+        "JOIN profile p1 ON p1.before_year = r.year AND p1.month = r.month AND p1.origin = r.origin AND p1.dest <> r.dest "
+        "JOIN profile p2 ON p2.before_year = r.year AND p2.month = r.month AND p2.dest = r.dest "
+        f"AND p2.origin <> r.origin AND p2.origin = p1.dest WHERE {layover} > 45 AND {layover} < 720)"
+    )
+    recs = (
+        f"{connections}, recs AS (SELECT *, 1 AS score, format('[({{}},{{}},{{}},{{}},{{}},{{}},{{}},{{}}),"
+        "({},{},{},{},{},{},{},{})]', year, month, day, leg1_crs_dep, leg1_crs_arr, leg1_carrier, r_origin, hub, "
+        "year, month, day, leg2_crs_dep, leg2_crs_arr, leg2_carrier, hub, r_dest) AS itinerary FROM conn "
+        "WHERE leg2_mean_delay <= 1)"
+    )
+    key = "{a}.year = recs.year AND {a}.month = recs.month AND {a}.day = recs.day AND {a}.carrier = recs.{leg}_carrier " \
+          "AND {a}.crs_dep = recs.{leg}_crs_dep AND {a}.crs_arr = recs.{leg}_crs_arr AND {a}.origin = {o} AND {a}.dest = {d}"
+    actual_layover = f"({_HHMM.format(t='recs.leg2_crs_dep')} - {_HHMM.format(t='recs.leg1_crs_arr')} - coalesce(a1.a, 120.0))"
+    backtest = (
+        f"WITH {_VALID_CTE}, {recs}, act AS (SELECT year, month, day, carrier, crs_dep, crs_arr, origin, dest, "
+        "max(CASE WHEN cancelled = 1 THEN 720.0 ELSE greatest(arr_delay, 0) END) AS a FROM flights_valid "
+        "GROUP BY year, month, day, carrier, crs_dep, crs_arr, origin, dest) "
+        "SELECT recs.request_id, recs.itinerary, coalesce(a1.a, 120.0) AS actual1, coalesce(a2.a, 120.0) AS actual2, "
+        "a1.a IS NOT NULL AS found1, a2.a IS NOT NULL AS found2, "
+        f"(CASE WHEN {actual_layover} > 45 AND {actual_layover} < 720 AND coalesce(a2.a, 120.0) = 0 THEN 1 ELSE -100 END)"
+        "::INTEGER AS score FROM recs "
+        f"LEFT JOIN act a1 ON {key.format(a='a1', leg='leg1', o='recs.r_origin', d='recs.hub')} "
+        f"LEFT JOIN act a2 ON {key.format(a='a2', leg='leg2', o='recs.hub', d='recs.r_dest')}"
+    )
+    return {
+        "leg_delay_profile": f"WITH {profile} SELECT * FROM profile",
+        "two_hop_connections": (
+            f"WITH {connections} SELECT request_id, hub, leg1_carrier, leg1_crs_dep, leg1_crs_arr, leg2_carrier, "
+            "leg2_crs_dep, leg2_crs_arr, leg1_mean_delay, leg2_mean_delay FROM conn"
+        ),
+        "recommend_itineraries": (
+            f"WITH {recs} SELECT request_id, hub, leg1_carrier, leg1_crs_dep, leg1_crs_arr, leg2_carrier, leg2_crs_dep, "
+            "leg2_crs_arr, score, itinerary FROM recs"
+        ),
+        "backtest_itineraries": backtest,
+    }
+
+
+_ROUTING_SQL = _reference_sql()
+LEG_DELAY_PROFILE_SQL = _ROUTING_SQL["leg_delay_profile"]
+TWO_HOP_CONNECTIONS_SQL = _ROUTING_SQL["two_hop_connections"]
+RECOMMEND_ITINERARIES_SQL = _ROUTING_SQL["recommend_itineraries"]
+BACKTEST_ITINERARIES_SQL = _ROUTING_SQL["backtest_itineraries"]
