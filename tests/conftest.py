@@ -9,7 +9,7 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from tidewater.session import local_session  # noqa: E402
+from tidewater.session import local_session
 
 TABLES = [
     "flights", "route_requests", "songs", "artist_terms", "similar_artists", "downloads", "jams", "plays",
@@ -36,7 +36,7 @@ def sf001() -> str:
 
 @pytest.fixture(scope="session")
 def odd() -> str:
-    return f"{data_root()}/../testdata/odd" if not os.path.isdir(f"{data_root()}/odd") else f"{data_root()}/odd"
+    return f"{data_root()}/odd"
 
 
 def duck(tables_dir: str):
