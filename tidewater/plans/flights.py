@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidewater.operators import flights as ops
 from tidewater.session import run_folder
@@ -26,10 +25,12 @@ def clean_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     Returns the stored valid rows.
     """
     out = run_folder(spark, "clean_flights")
-    tagged = ops.tag_failures(_flights(spark, tables_dir))
-    valid = ops.valid_flights_by_date(tagged.filter(F.col("failed_rule").isNull()).drop("failed_rule"))
+    flights = _flights(spark, tables_dir)
+    # The rules never yield NULL, so the two filters split the rows exactly;
+    # the rule name is only worked out for the (few) rejected rows.
+    valid = ops.valid_flights_by_date(flights.filter(ops.is_valid()))
     valid.write.mode("overwrite").partitionBy("year", "month").parquet(f"{out}/valid")
-    (tagged.filter(F.col("failed_rule").isNotNull())
+    (ops.tag_failures(flights.filter(~ops.is_valid()))
         .write.mode("overwrite").partitionBy("failed_rule").parquet(f"{out}/quarantine"))
     stored = spark.read.parquet(f"{out}/valid")
     return stored.select(*ops.CLEAN_COLUMNS)
