@@ -95,3 +95,18 @@ def test_catalogue_report_outputs(spark, sf001):
     rows = {r["output"]: r["rows"] for r in jobs.catalogue_report(spark, sf001).collect()}
     assert len(rows) == 13
     assert rows["loudest_songs"] == 5 and rows["common_title_words"] == 100 and rows["distinct_tracks"] == 1
+
+
+def test_genre_neighbours_brute_force(spark):
+    # a tag held by every artist, smaller shared tags, repeated edges and tied counts
+    rows = [(f"A{i}", "rock") for i in range(12)] + [(f"A{i}", "pop") for i in range(0, 12, 2)]
+    rows += [("A1", "rock"), ("A3", "jazz"), ("A5", "jazz"), ("A7", "jazz"), ("B", "folk")]
+    terms = spark.createDataFrame(rows, "artist_id string, term string")
+    pairs = {(r[0], r[1]): r[2] for r in graph.artist_commonality(terms).collect()}
+    want = set()
+    for a in {p[0] for p in pairs}:
+        ranked = sorted(((-s, b) for (x, b), s in pairs.items() if x == a))[:3]
+        want |= {(a, i + 1, b, -s) for i, (s, b) in enumerate(ranked)}
+    got = {tuple(r) for r in graph.genre_neighbours(graph.artist_commonality(terms, pairs_per_task=5), n=3).collect()}
+    assert got == want
+    assert not any(r[0] == "B" for r in got)

@@ -52,6 +52,21 @@ def test_normalised_delay_mean(spark):
     assert abs(out["mean_delay"] - (0.25 + 0 + 4) / 3) < 1e-12 and out["flights"] == 3
 
 
+def test_delay_trend_changes_and_gaps(spark):
+    rows = [_row(month=1, flight_num=1), _row(month=1, flight_num=2, cancelled=1, arr_time=None, dep_time=None,
+                                             actual_elapsed=None, arr_delay=None),
+            _row(month=3, flight_num=3, arr_time=1200, actual_elapsed=120, arr_delay=30.0),
+            _row(month=3, flight_num=4, carrier="BB"),
+            _row(year=2016, month=1, flight_num=5)]
+    out = {(r["carrier"], r["year"], r["month"]): (r["mean_delay"], r["flights"], r["prev_year"], r["prev_month"], r["change"])
+           for r in ops.delay_trend(ops.valid_flights(_df(spark, rows)), ["AA"]).collect()}
+    assert out == {
+        ("AA", 2015, 1): (2.0, 2, None, None, None),
+        ("AA", 2015, 3): (30 / 90, 1, 2015, 1, 30 / 90 - 2.0),
+        ("AA", 2016, 1): (0.0, 1, 2015, 3, -30 / 90),
+    }
+
+
 def test_latest_versions_laws(spark, sf001, tmp_path):
     flights = read_table(spark, sf001, "flights")
     once = ops.latest_versions(flights)

@@ -56,6 +56,9 @@ CASES = [
     (routing.two_hop_connections, routing.TWO_HOP_CONNECTIONS_SQL),
     (routing.recommend_itineraries, routing.RECOMMEND_ITINERARIES_SQL),
     (routing.backtest_itineraries, routing.BACKTEST_ITINERARIES_SQL),
+    (routing.backtest_summary, routing.BACKTEST_SUMMARY_SQL),
+    (flights.carrier_delay_trend, flights.CARRIER_DELAY_TREND_SQL),
+    (clustering.genre_neighbours, clustering.GENRE_NEIGHBOURS_SQL),
 ]
 
 

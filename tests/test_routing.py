@@ -59,6 +59,22 @@ def test_backtest_scores(spark):
     ], FLIGHTS)
     out = {r["request_id"]: (r["score"], r["found2"], r["actual2"]) for r in ops.backtest(recs, flown).collect()}
     assert out == {1: (1, True, 0.0), 2: (-100, True, 1.0), 3: (-100, False, 120.0)}
+    scored = ops.backtest(recs, flown, keep=("month", "hub"))
+    assert {(r["request_id"], r["month"], r["hub"]) for r in scored.collect()} == {(1, 5, "H"), (2, 5, "H"), (3, 5, "H")}
+    summary = [tuple(r) for r in ops.backtest_summary(scored).collect()]
+    assert summary == [(5, "H", 3, 1, 1 / 3)]
+
+
+def test_backtest_summary_matches_sql_where_itineraries_exist(spark, sf001):
+    from tests.conftest import assert_rows_equal, duck
+
+    sf01 = "/".join(sf001.split("/")[:-1]) + "/sf0.1"
+    got = jobs.backtest_summary(spark, sf01).collect()
+    assert got
+    assert_rows_equal(got, duck(sf01).execute(jobs.BACKTEST_SUMMARY_SQL).fetchall())
+    per_it = jobs.backtest_itineraries(spark, sf01)
+    assert sum(r["itineraries"] for r in got) == per_it.count()
+    assert sum(r["on_time"] for r in got) == per_it.filter(F.col("score") == 1).count()
 
 
 def test_profile_uses_only_earlier_years(spark, sf001):

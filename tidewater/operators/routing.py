@@ -165,20 +165,22 @@ def parse_itinerary_lists(text: DataFrame) -> DataFrame:
 
 
 def backtest(recommended: DataFrame, valid: DataFrame, missing_delay: float = MISSING_DELAY,
-             min_layover: int = MIN_LAYOVER, max_layover: int = MAX_LAYOVER) -> DataFrame:
+             min_layover: int = MIN_LAYOVER, max_layover: int = MAX_LAYOVER, keep: tuple[str, ...] = ()) -> DataFrame:
     """Score each recommendation against the flights flown that day.
 
     The legs of all recommendations are looked up in one join with the
     valid flights (several matches take the largest delay; none gives
     ``missing_delay``).  Score +1 when the layover holds with the actual first
-    delay and the second leg was on time, else -100.
+    delay and the second leg was on time, else -100.  ``keep`` names columns
+    of ``recommended`` fixed by the itinerary (such as ``hub``) to carry along.
     """
     key = ["year", "month", "day", "carrier", "crs_dep", "crs_arr", "origin", "dest"]
-    leg1 = recommended.select("request_id", "itinerary", "year", "month", "day",
+    carried = [F.col(c).alias(f"_keep_{c}") for c in keep]
+    leg1 = recommended.select("request_id", "itinerary", *carried, "year", "month", "day",
                               F.col("leg1_carrier").alias("carrier"), F.col("leg1_crs_dep").alias("crs_dep"),
                               F.col("leg1_crs_arr").alias("crs_arr"), F.col("r_origin").alias("origin"),
                               F.col("hub").alias("dest"), F.lit(1).alias("leg"))
-    leg2 = recommended.select("request_id", "itinerary", "year", "month", "day",
+    leg2 = recommended.select("request_id", "itinerary", *carried, "year", "month", "day",
                               F.col("leg2_carrier").alias("carrier"), F.col("leg2_crs_dep").alias("crs_dep"),
                               F.col("leg2_crs_arr").alias("crs_arr"), F.col("hub").alias("origin"),
                               F.col("r_dest").alias("dest"), F.lit(2).alias("leg"))
@@ -188,7 +190,7 @@ def backtest(recommended: DataFrame, valid: DataFrame, missing_delay: float = MI
         .groupBy(*key).agg(F.max(effective_delay()).alias("actual"))
     )
     looked = wanted.join(actual, key, "left")
-    per_it = looked.groupBy("request_id", "itinerary").agg(
+    per_it = looked.groupBy("request_id", "itinerary", *[f"_keep_{c}" for c in keep]).agg(
         F.max(F.when(F.col("leg") == 1, F.col("actual"))).alias("a1"),
         F.max(F.when(F.col("leg") == 2, F.col("actual"))).alias("a2"),
         F.max(F.when(F.col("leg") == 1, F.col("actual").isNotNull())).alias("found1"),
@@ -203,4 +205,12 @@ def backtest(recommended: DataFrame, valid: DataFrame, missing_delay: float = MI
     return per_it.select(
         "request_id", "itinerary", actual1.alias("actual1"), actual2.alias("actual2"),
         "found1", "found2", F.when(ok, F.lit(1)).otherwise(F.lit(-100)).cast("int").alias("score"),
+        *[F.col(f"_keep_{c}").alias(c) for c in keep],
     )
+
+
+def backtest_summary(scored: DataFrame, by: tuple[str, ...] = ("month", "hub")) -> DataFrame:
+    """Backtested itineraries, those that scored +1 and their share, per ``by`` group."""
+    return scored.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("itineraries"), F.count(F.when(F.col("score") == 1, 1)).alias("on_time")
+    ).select(*by, "itineraries", "on_time", (F.col("on_time") / F.col("itineraries")).alias("share"))

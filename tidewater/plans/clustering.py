@@ -111,6 +111,11 @@ def artist_commonality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.artist_commonality(graph.term_edges(read_table(spark, tables_dir, "artist_terms")))
 
 
+def genre_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each artist's ten closest artists by number of shared genre tags."""
+    return graph.genre_neighbours(artist_commonality(spark, tables_dir))
+
+
 # Reference SQL (DuckDB) over ``songs``, ``similar_artists`` and ``artist_terms``.
 _F = "({c} IS NOT NULL AND NOT isnan({c}) AND NOT isinf({c}))"
 _CLEAN = (
@@ -150,6 +155,11 @@ ARTIST_COMMONALITY_SQL = (
     "SELECT a.artist_id AS artist_a, b.artist_id AS artist_b, sum(a.m * b.m)::BIGINT AS shared FROM m a "
     "JOIN m b ON a.term = b.term AND a.artist_id <> b.artist_id GROUP BY a.artist_id, b.artist_id"
 )
+GENRE_NEIGHBOURS_SQL = (
+    f"WITH c AS ({ARTIST_COMMONALITY_SQL}), r AS (SELECT artist_a, artist_b, shared, row_number() OVER "
+    "(PARTITION BY artist_a ORDER BY shared DESC, artist_b) AS rn FROM c) "
+    "SELECT artist_a AS artist_id, rn::INTEGER AS neighbour_rank, artist_b AS neighbour_id, shared FROM r WHERE rn <= 10"
+)
 ADJACENT_GAPS_SQL = (
     f"WITH {_CLEAN} SELECT track_id, loudness AS value, lag(loudness) OVER w AS prev_value, "
     "loudness - lag(loudness) OVER w AS gap FROM clean WINDOW w AS (ORDER BY loudness, track_id)"

@@ -103,6 +103,12 @@ def frequent_partners(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.frequent_partners(_report(_flights(spark, tables_dir)))
 
 
+def carrier_delay_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each of the five busiest carriers' mean delay moved from month to month."""
+    flights = _flights(spark, tables_dir)
+    return ops.delay_trend(ops.valid_flights(flights), _top_codes(flights)["carrier"])
+
+
 def approx_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.delay_quantiles(ops.valid_flights(_flights(spark, tables_dir)))
 
@@ -213,3 +219,11 @@ FREQUENT_PARTNERS_SQL = (
     "SELECT r.kind, r.entity, r.partner, k.partner_rank, r.year, r.month, r.mean_delay FROM report r "
     "JOIN ranked k USING (kind, entity, partner) WHERE k.partner_rank <= 9"
 )
+
+CARRIER_DELAY_TREND_SQL = (
+    f"WITH {_VALID_CTE}, {_TOP_CTE}, monthly AS (SELECT carrier, year, month, avg({_DELAY}) AS mean_delay, "
+    f"count({_DELAY})::BIGINT AS flights FROM flights_valid WHERE carrier IN (SELECT code FROM top_carriers) "
+    f"GROUP BY carrier, year, month HAVING count({_DELAY}) > 0) "
+    "SELECT carrier, year, month, mean_delay, flights, lag(year) OVER w AS prev_year, lag(month) OVER w AS prev_month, "
+    "mean_delay - lag(mean_delay) OVER w AS change FROM monthly WINDOW w AS (PARTITION BY carrier ORDER BY year, month)"
+)

@@ -69,6 +69,13 @@ def backtest_itineraries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.backtest(_recommended(spark, tables_dir), fl.valid_flights(flights))
 
 
+def backtest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often recommended itineraries worked out, per request month and hub."""
+    flights = read_table(spark, tables_dir, "flights")
+    scored = ops.backtest(_recommended(spark, tables_dir), fl.valid_flights(flights), keep=("month", "hub"))
+    return ops.backtest_summary(scored)
+
+
 # Reference SQL (DuckDB) over ``flights`` and ``route_requests``.
 def _reference_sql():
     from tidewater.plans.flights import _COMPLETE, _HHMM, _RANGE, _SCHEDULE_MINUTES, _VALID_CTE
@@ -104,13 +111,13 @@ def _reference_sql():
     backtest = (
         f"WITH {_VALID_CTE}, {recs}, act AS (SELECT year, month, day, carrier, crs_dep, crs_arr, origin, dest, "
         "max(CASE WHEN cancelled = 1 THEN 720.0 ELSE greatest(arr_delay, 0) END) AS a FROM flights_valid "
-        "GROUP BY year, month, day, carrier, crs_dep, crs_arr, origin, dest) "
-        "SELECT recs.request_id, recs.itinerary, coalesce(a1.a, 120.0) AS actual1, coalesce(a2.a, 120.0) AS actual2, "
+        "GROUP BY year, month, day, carrier, crs_dep, crs_arr, origin, dest), "
+        "bt AS (SELECT recs.request_id, recs.itinerary, coalesce(a1.a, 120.0) AS actual1, coalesce(a2.a, 120.0) AS actual2, "
         "a1.a IS NOT NULL AS found1, a2.a IS NOT NULL AS found2, "
         f"(CASE WHEN {actual_layover} > 45 AND {actual_layover} < 720 AND coalesce(a2.a, 120.0) = 0 THEN 1 ELSE -100 END)"
-        "::INTEGER AS score FROM recs "
+        "::INTEGER AS score, recs.month, recs.hub FROM recs "
         f"LEFT JOIN act a1 ON {key.format(a='a1', leg='leg1', o='recs.r_origin', d='recs.hub')} "
-        f"LEFT JOIN act a2 ON {key.format(a='a2', leg='leg2', o='recs.hub', d='recs.r_dest')}"
+        f"LEFT JOIN act a2 ON {key.format(a='a2', leg='leg2', o='recs.hub', d='recs.r_dest')}) "
     )
     return {
         "leg_delay_profile": f"WITH {profile} SELECT * FROM profile",
@@ -122,7 +129,11 @@ def _reference_sql():
             f"WITH {recs} SELECT request_id, hub, leg1_carrier, leg1_crs_dep, leg1_crs_arr, leg2_carrier, leg2_crs_dep, "
             "leg2_crs_arr, score, itinerary FROM recs"
         ),
-        "backtest_itineraries": backtest,
+        "backtest_itineraries": f"{backtest} SELECT request_id, itinerary, actual1, actual2, found1, found2, score FROM bt",
+        "backtest_summary": (
+            f"{backtest} SELECT month, hub, count(*)::BIGINT AS itineraries, count(*) FILTER (WHERE score = 1)::BIGINT "
+            "AS on_time, count(*) FILTER (WHERE score = 1) / count(*) AS share FROM bt GROUP BY month, hub"
+        ),
     }
 
 
@@ -131,3 +142,4 @@ LEG_DELAY_PROFILE_SQL = _ROUTING_SQL["leg_delay_profile"]
 TWO_HOP_CONNECTIONS_SQL = _ROUTING_SQL["two_hop_connections"]
 RECOMMEND_ITINERARIES_SQL = _ROUTING_SQL["recommend_itineraries"]
 BACKTEST_ITINERARIES_SQL = _ROUTING_SQL["backtest_itineraries"]
+BACKTEST_SUMMARY_SQL = _ROUTING_SQL["backtest_summary"]
