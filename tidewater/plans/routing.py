@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators import flights as fl
 from tidewater.operators import routing as ops
-from tidewater.session import run_folder
+from tidewater.session import checkpoint_dir, run_folder
 from tidewater.sources.tables import read_table
 
 
@@ -64,15 +64,26 @@ def parse_itinerary_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.parse_itinerary_lists(text)
 
 
+def _stored_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recommendations checkpointed to the shared folder.
+
+    A backtest reads each recommendation's two legs and looks them up, so the
+    plan would otherwise rebuild the profile and connections several times.
+    """
+    checkpoint_dir(spark)
+    return _recommended(spark, tables_dir).checkpoint(eager=True)
+
+
 def backtest_itineraries(spark: SparkSession, tables_dir: str) -> DataFrame:
     flights = read_table(spark, tables_dir, "flights")
-    return ops.backtest(_recommended(spark, tables_dir), fl.valid_flights(flights))
+    return ops.backtest(_stored_recommendations(spark, tables_dir), flights.filter(fl.is_valid()))
 
 
 def backtest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often recommended itineraries worked out, per request month and hub."""
     flights = read_table(spark, tables_dir, "flights")
-    scored = ops.backtest(_recommended(spark, tables_dir), fl.valid_flights(flights), keep=("month", "hub"))
+    scored = ops.backtest(_stored_recommendations(spark, tables_dir), flights.filter(fl.is_valid()),
+                          keep=("month", "hub"))
     return ops.backtest_summary(scored)
 
 
