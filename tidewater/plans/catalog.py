@@ -119,13 +119,20 @@ def catalogue_statistics(songs: DataFrame, terms: DataFrame) -> dict[str, DataFr
     }
 
 
+# Report outputs whose size grows with the catalogue.
+UNBOUNDED_OUTPUTS = {"prolific_artists"}
+
+
 def catalogue_report(spark: SparkSession, tables_dir: str, parallel_jobs: int = 4) -> DataFrame:
     """The whole catalogue statistics job: thirteen outputs written in one run.
 
     The outputs are independent, so up to ``parallel_jobs`` of them are
     submitted at once and share the cluster.  Each is written as quoted CSV
     with a header; the returned frame lists every output with its row count
-    and folder.
+    and folder.  Outputs of a fixed size (counts and top lists) are written
+    as one file; the artists tied on the top track counts can be most of the
+    catalogue, so that output keeps its partitions (``coalesce(1)`` would
+    also pull the stage that builds it into one task).
     """
     from concurrent.futures import ThreadPoolExecutor
 
@@ -137,7 +144,7 @@ def catalogue_report(spark: SparkSession, tables_dir: str, parallel_jobs: int =
     def write(item):
         name, df = item
         path = f"{out}/{name}"
-        write_delimited(df.coalesce(1), path)
+        write_delimited(df if name in UNBOUNDED_OUTPUTS else df.coalesce(1), path)
         return name, spark.read.options(**READ_OPTIONS).csv(path).count(), path
 
     with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
