@@ -65,6 +65,12 @@ def test_delay_trend_changes_and_gaps(spark):
         ("AA", 2015, 3): (30 / 90, 1, 2015, 1, 30 / 90 - 2.0),
         ("AA", 2016, 1): (0.0, 1, 2015, 3, -30 / 90),
     }
+    by_airport = {(r["dest"], r["year"], r["month"]): r["change"]
+                  for r in ops.delay_trend(ops.valid_flights(_df(spark, rows)), ["DFW"], "dest").collect()}
+    assert set(by_airport) == {("DFW", 2015, 1), ("DFW", 2015, 3), ("DFW", 2016, 1)}
+    assert by_airport[("DFW", 2015, 1)] is None
+    assert abs(by_airport[("DFW", 2015, 3)] - ((30 / 90 + 0) / 2 - 2.0)) < 1e-12
+    assert abs(by_airport[("DFW", 2016, 1)] - (0 - (30 / 90 + 0) / 2)) < 1e-12
 
 
 def test_latest_versions_laws(spark, sf001, tmp_path):

@@ -239,26 +239,27 @@ def monthly_delay_report(valid: DataFrame, carriers: list[str], airports: list[s
     return out.filter(F.col("flights") > 0)
 
 
-def delay_trend(valid: DataFrame, carriers: list[str]) -> DataFrame:
-    """Month-over-month change of each carrier's mean normalised delay.
-
-    One mean per (carrier, year, month) over all destinations, then the
-    change from the carrier's previous month with a defined delay (NULL for
-    its first month).  The window holds one row per carrier and month, so its
-    size is bounded by the calendar, not by the number of flights.
+def delay_trend(valid: DataFrame, codes: list[str], entity: str = "carrier") -> DataFrame:
+    """Month-over-month change of each ``entity``'s mean normalised delay.
+
+    ``entity`` is ``carrier`` or ``dest``.  One mean per (entity, year, month)
+    over all partners, then the change from the entity's previous month with
+    a defined delay (NULL for its first month).  The window holds one row per
+    entity and month, so its size is bounded by the calendar, not by the
+    number of flights.
     """
     from pyspark.sql.window import Window
 
-    rows = valid.filter(F.col("carrier").isin(carriers)).select(
-        "carrier", "year", "month", normalized_delay().alias("delay")
+    rows = valid.filter(F.col(entity).isin(codes)).select(
+        entity, "year", "month", normalized_delay().alias("delay")
     )
-    monthly = rows.groupBy("carrier", "year", "month").agg(
+    monthly = rows.groupBy(entity, "year", "month").agg(
         F.avg("delay").alias("mean_delay"), F.count("delay").alias("flights")
     ).filter(F.col("flights") > 0)
-    w = Window.partitionBy("carrier").orderBy("year", "month")
+    w = Window.partitionBy(entity).orderBy("year", "month")
     prev = F.lag(F.struct("year", "month", "mean_delay")).over(w)
     return monthly.select("*", prev.alias("_prev")).select(
-        "carrier", "year", "month", "mean_delay", "flights",
+        entity, "year", "month", "mean_delay", "flights",
         F.col("_prev.year").alias("prev_year"), F.col("_prev.month").alias("prev_month"),
         (F.col("mean_delay") - F.col("_prev.mean_delay")).alias("change"),
     )

@@ -106,7 +106,13 @@ def frequent_partners(spark: SparkSession, tables_dir: str) -> DataFrame:
 def carrier_delay_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How each of the five busiest carriers' mean delay moved from month to month."""
     flights = _flights(spark, tables_dir)
-    return ops.delay_trend(ops.valid_flights(flights), _top_codes(flights)["carrier"])
+    return ops.delay_trend(ops.valid_flights(flights), _top_codes(flights)["carrier"], "carrier")
+
+
+def airport_delay_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How arrivals at each of the five busiest destination airports moved in mean delay month to month."""
+    flights = _flights(spark, tables_dir)
+    return ops.delay_trend(ops.valid_flights(flights), _top_codes(flights)["airport"], "dest")
 
 
 def approx_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -220,10 +226,17 @@ FREQUENT_PARTNERS_SQL = (
     "JOIN ranked k USING (kind, entity, partner) WHERE k.partner_rank <= 9"
 )
 
-CARRIER_DELAY_TREND_SQL = (
-    f"WITH {_VALID_CTE}, {_TOP_CTE}, monthly AS (SELECT carrier, year, month, avg({_DELAY}) AS mean_delay, "
-    f"count({_DELAY})::BIGINT AS flights FROM flights_valid WHERE carrier IN (SELECT code FROM top_carriers) "
-    f"GROUP BY carrier, year, month HAVING count({_DELAY}) > 0) "
-    "SELECT carrier, year, month, mean_delay, flights, lag(year) OVER w AS prev_year, lag(month) OVER w AS prev_month, "
-    "mean_delay - lag(mean_delay) OVER w AS change FROM monthly WINDOW w AS (PARTITION BY carrier ORDER BY year, month)"
-)
+
+def _trend_sql(entity: str, top: str) -> str:
+    return (
+        f"WITH {_VALID_CTE}, {_TOP_CTE}, monthly AS (SELECT {entity}, year, month, avg({_DELAY}) AS mean_delay, "
+        f"count({_DELAY})::BIGINT AS flights FROM flights_valid WHERE {entity} IN (SELECT code FROM {top}) "
+        f"GROUP BY {entity}, year, month HAVING count({_DELAY}) > 0) "
+        f"SELECT {entity}, year, month, mean_delay, flights, lag(year) OVER w AS prev_year, "
+        "lag(month) OVER w AS prev_month, mean_delay - lag(mean_delay) OVER w AS change FROM monthly "
+        f"WINDOW w AS (PARTITION BY {entity} ORDER BY year, month)"
+    )
+
+
+CARRIER_DELAY_TREND_SQL = _trend_sql("carrier", "top_carriers")
+AIRPORT_DELAY_TREND_SQL = _trend_sql("dest", "top_airports")
