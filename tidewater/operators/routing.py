@@ -63,16 +63,16 @@ def relevant_history(flights: DataFrame, requests: DataFrame) -> DataFrame:
     """Flight rows that can be a leg of some request: leaving a requested origin
     or reaching a requested destination in a requested month.
 
-    Two semi joins against the (small) request keys run inside the scan
-    stage, so the profile is only aggregated for legs a request can use;
-    a row matching both sides appears twice and is removed by the profile's
-    exact-repeat removal.
+    The flights are read once: two left joins against the distinct request
+    keys (at most one row per month and airport, which adaptive execution
+    broadcasts once it sees their size) tag each row, and rows matching
+    neither are dropped, so the profile is only aggregated for legs a request
+    can use.
     """
-    origins = requests.select("month", "origin").distinct()
-    dests = requests.select("month", "dest").distinct()
-    return flights.join(origins, ["month", "origin"], "left_semi").unionByName(
-        flights.join(dests, ["month", "dest"], "left_semi")
-    )
+    origins = requests.select("month", "origin").distinct().withColumn("_from_origin", F.lit(True))
+    dests = requests.select("month", "dest").distinct().withColumn("_to_dest", F.lit(True))
+    tagged = flights.join(origins, ["month", "origin"], "left").join(dests, ["month", "dest"], "left")
+    return tagged.filter(F.col("_from_origin") | F.col("_to_dest")).select(*flights.columns)
 
 
 def two_hop_connections(profile: DataFrame, requests: DataFrame, min_layover: int = MIN_LAYOVER,
