@@ -126,14 +126,16 @@ def valid_flights(flights: DataFrame) -> DataFrame:
 def valid_flights_by_date(valid_rows: DataFrame, partitions: int | None = None) -> DataFrame:
     """Distinct rows, range-partitioned by date and flight for a write by year and month.
 
-    The range shuffle both removes repeats (equal rows share a range, so the
-    distinct needs no second exchange) and gives each task a contiguous
-    slice of dates: a task writes into one or two month folders instead of
-    every month, which keeps the file count near the task count.  The key
-    ends in the flight number, so one busy day is still split over tasks.
+    Repeats are removed first by a hash aggregate that collapses copies in
+    every task before its shuffle, so a flight copied into a third of all rows
+    still sends at most one row per task.  The distinct rows are then
+    range-partitioned (the sample reads the small deduplicated shuffle, not
+    the source) so that each task writes into one or two month folders
+    instead of every month, keeping the file count near the task count.  The
+    key ends in the flight number, so one busy day is still split over tasks.
     """
     n = partitions or int(valid_rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return valid_rows.repartitionByRange(n, "year", "month", "day", "carrier", "flight_num", "origin").distinct()
+    return valid_rows.distinct().repartitionByRange(n, "year", "month", "day", "carrier", "flight_num", "origin")
 
 
 def tag_failures(flights: DataFrame) -> DataFrame:
