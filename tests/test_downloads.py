@@ -92,3 +92,12 @@ def test_predictions_for_every_query(spark, sf001):
     queries = spark.read.parquet(f"{sf001}/song_queries.parquet").count()
     assert len(out) == queries and all(np.isfinite(r["prediction"]) for r in out)
     assert all((r["label"] is None) != r["matched"] for r in out)
+
+
+def test_ablation_leaves_each_feature_out_once(spark, sf001):
+    sf0001 = "/".join(sf001.split("/")[:-1]) + "/sf0.001"
+    rows = {r["left_out"]: (r["features"], r["rmse"]) for r in jobs.feature_ablation(spark, sf0001).collect()}
+    assert set(rows) == {"none", *ops.FEATURES}
+    assert rows["none"][0] == len(ops.FEATURES)
+    assert all(n == len(ops.FEATURES) - 1 for k, (n, _) in rows.items() if k != "none")
+    assert all(e is not None and e > 0 for _, e in rows.values())

@@ -140,17 +140,27 @@ def regression_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return held_out.unionByName(queries).select("dataset", "n", "rmse")
 
 
-def feature_ablation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Forest error with all features, then leaving each out in turn, on one cached split."""
+def feature_ablation(spark: SparkSession, tables_dir: str, parallel_fits: int = 4) -> DataFrame:
+    """Forest error with all features, then leaving each out in turn, on one cached split.
+
+    The eight fits are independent, so up to ``parallel_fits`` run at once
+    and share the executors (as ``CrossValidator(parallelism=...)`` does);
+    each forest is seeded, so the errors do not depend on the order.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     table = models.split_flag(training_table(spark, tables_dir))
     frame = models.model_frame(table, ops.FEATURES).select(*ops.FEATURES, "label", "is_test", *models.ID_COLUMNS).cache()
-    rows = []
+
+    def fit(left_out: str) -> tuple[str, int, float]:
+        feats = [f for f in ops.FEATURES if f != left_out]
+        model = models.random_forest(feats, **FOREST_PARAMS).fit(frame.filter(~F.col("is_test")))
+        err = models.rmse(models.predictions(model, frame.filter(F.col("is_test")))).collect()[0]["rmse"]
+        return left_out, len(feats), err
+
     try:
-        for left_out in ["none", *ops.FEATURES]:
-            feats = [f for f in ops.FEATURES if f != left_out]
-            model = models.random_forest(feats, **FOREST_PARAMS).fit(frame.filter(~F.col("is_test")))
-            err = models.rmse(models.predictions(model, frame.filter(F.col("is_test")))).collect()[0]["rmse"]
-            rows.append((left_out, len(feats), err))
+        with ThreadPoolExecutor(max_workers=parallel_fits) as pool:
+            rows = list(pool.map(fit, ["none", *ops.FEATURES]))
     finally:
         frame.unpersist()
     return spark.createDataFrame(rows, "left_out string, features int, rmse double")
