@@ -173,8 +173,9 @@ def backtest(recommended: DataFrame, valid: DataFrame, missing_delay: float = MI
     ``missing_delay``).  Only the largest delay per leg is used, so ``valid``
     may hold exact repeats: they change no maximum, and no whole-row distinct
     is needed before the lookup.  Score +1 when the layover holds with the
-    actual first delay and the second leg was on time, else -100.  ``keep`` names columns
-    of ``recommended`` fixed by the itinerary (such as ``hub``) to carry along.
+    actual first delay and the second leg was on time, else -100.  ``keep``
+    names columns of ``recommended`` fixed by the itinerary (such as ``hub``)
+    to carry along.
     """
     key = ["year", "month", "day", "carrier", "crs_dep", "crs_arr", "origin", "dest"]
     carried = [F.col(c).alias(f"_keep_{c}") for c in keep]
