@@ -60,9 +60,13 @@ def first_failed_song_rule(min_key: int = 1) -> Column:
     return out
 
 
+def song_is_valid(min_key: int = 1) -> Column:
+    """All song rules hold; never NULL, so it and its negation split the tracks."""
+    return _all([c for _, c in song_rules(min_key)])
+
+
 def valid_songs(songs: DataFrame, min_key: int = 1) -> DataFrame:
-    ok = _all([c for _, c in song_rules(min_key)])
-    return songs.filter(ok).select(*CLEAN_SONG_COLUMNS)
+    return songs.filter(song_is_valid(min_key)).select(*CLEAN_SONG_COLUMNS)
 
 
 def points(valid: DataFrame, x: str, y: str | None = None) -> DataFrame:

@@ -24,7 +24,7 @@ def clean_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid tracks; rejected ones are stored with the first rule they fail."""
     songs = _songs(spark, tables_dir)
     out = run_folder(spark, "clean_songs")
-    (songs.withColumn("failed_rule", ops.first_failed_song_rule()).filter(F.col("failed_rule").isNotNull())
+    (songs.filter(~ops.song_is_valid()).withColumn("failed_rule", ops.first_failed_song_rule())
         .write.mode("overwrite").partitionBy("failed_rule").parquet(f"{out}/quarantine"))
     return ops.valid_songs(songs)
 
