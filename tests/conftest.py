@@ -69,3 +69,11 @@ def assert_rows_equal(got, want):
     assert len(g) == len(w), (len(g), len(w))
     bad = [(a, b) for a, b in zip(g, w) if len(a) != len(b) or not all(_close(x, y) for x, y in zip(a, b))]
     assert not bad, bad[:5]
+
+
+def run_folders(spark, job: str) -> set[str]:
+    """The run folders of ``job`` under the session's checkpoint folder."""
+    import glob
+
+    base = spark.sparkContext.getCheckpointDir().replace("file:", "")
+    return set(glob.glob(f"{base}/{job}-*"))

@@ -4,7 +4,9 @@ import numpy as np
 import pandas as pd
 import hashlib
 
-from tests.conftest import assert_rows_equal
+from pyspark.sql import functions as F
+
+from tests.conftest import assert_rows_equal, run_folders
 from tidewater.operators import clustering as ops
 from tidewater.plans import clustering as jobs
 from tidewater.sources.tables import read_table
@@ -106,3 +108,14 @@ def test_labels_follow_centroid_order(spark, sf001):
     labels = jobs.loudness_cluster_labels(spark, sf001)
     per = {r["label"]: r["c"] for r in labels.groupBy("label").agg({"centroid_x": "max"}).withColumnRenamed("max(centroid_x)", "c").collect()}
     assert per["Quiet"] < per["Medium"] < per["Loud"]
+
+
+def test_clean_songs_sets_aside_every_rejected_track(spark, odd):
+    before = run_folders(spark, "clean_songs")
+    kept = jobs.clean_songs(spark, odd).count()
+    (folder,) = run_folders(spark, "clean_songs") - before
+    rejected = spark.read.parquet(f"{folder}/quarantine")
+    assert kept + rejected.count() == read_table(spark, odd, "songs").count()
+    assert rejected.filter(F.col("failed_rule").isNull()).count() == 0
+    names = {r[0] for r in rejected.select("failed_rule").distinct().collect()}
+    assert names <= {name for name, _ in ops.song_rules()}

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from tests.conftest import assert_rows_equal
+from tests.conftest import assert_rows_equal, run_folders
 from tidewater.operators import flights as ops
 from tidewater.operators.upsert import VersionedTable
 from tidewater.sources.tables import FLIGHTS, read_table
@@ -107,3 +107,18 @@ def test_quantiles_within_rank_error(spark, sf001):
             exact_rank = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(vals) if v == got]
             assert ranks and min(abs(k - exact_rank) for k in ranks) <= 0.01 * n + 1
+
+
+def test_clean_flights_splits_every_row(spark, odd):
+    from tidewater.plans import flights as jobs
+
+    before = run_folders(spark, "clean_flights")
+    stored = jobs.clean_flights(spark, odd)
+    (folder,) = run_folders(spark, "clean_flights") - before
+    raw = read_table(spark, odd, "flights")
+    quarantine = spark.read.parquet(f"{folder}/quarantine")
+    assert quarantine.count() == raw.filter(~ops.is_valid()).count()
+    assert stored.count() == ops.valid_flights(raw).count()
+    want = ops.tag_failures(raw.filter(~ops.is_valid())).groupBy("failed_rule").count().collect()
+    assert_rows_equal(quarantine.groupBy("failed_rule").count().collect(), want)
+    assert quarantine.filter(F.col("failed_rule").isNull()).count() == 0
