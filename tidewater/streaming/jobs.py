@@ -9,7 +9,7 @@ keyed by the micro-batch id, so a batch replayed after a failure is skipped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.columns import finite
@@ -22,6 +22,23 @@ from tidewater.sources.tables import read_table_stream
 LATE_AFTER_DAYS = 7
 
 
+def row_digest(df: DataFrame) -> Column:
+    """SHA-256 of a row's values as 32 bytes; equal rows (as grouping sees them) get equal digests.
+
+    Values are written as JSON, which keeps NULL apart from every value and
+    field boundaries unambiguous; -0.0 is first made 0.0, as grouping does.
+    """
+    from pyspark.sql import types as T
+
+    cols = []
+    for f in df.schema.fields:
+        c = F.col(f.name)
+        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+            c = F.when(c == 0, F.lit(0.0).cast(f.dataType)).otherwise(c)
+        cols.append(c.alias(f.name))
+    return F.unhex(F.sha2(F.to_json(F.struct(*cols)), 256))
+
+
 def _run(stream, folder: str, handler, name: str) -> None:
     query = (
         stream.writeStream.outputMode("update")
@@ -73,11 +90,14 @@ def run_carrier_monthly_delay(spark: SparkSession, flights_stream: DataFrame, fo
     """Mean normalised delay per carrier and month over distinct valid rows.
 
     Exact repeats must count once however far apart they arrive, so the
-    deduplication state keeps every distinct valid row (spread over state
-    partitions by row hash); the aggregate state keeps (sum, count) per key.
+    deduplication state remembers every distinct valid row seen.  It keeps
+    only a SHA-256 digest of each row (32 bytes instead of all 37 columns;
+    a collision is out of reach at any feed size), spread over state
+    partitions by digest; the aggregate state keeps (sum, count) per key.
     """
     table = VersionedTable(f"{folder}/delays")
-    valid = flights_stream.filter(fl.is_valid()).dropDuplicates()
+    valid = flights_stream.filter(fl.is_valid())
+    valid = valid.withColumn("_row", row_digest(valid)).dropDuplicates(["_row"]).drop("_row")
     sums = valid.select("carrier", "year", "month", fl.normalized_delay().alias("delay")).groupBy(
         "carrier", "year", "month"
     ).agg(F.sum("delay").alias("total"), F.count("delay").alias("flights"))
