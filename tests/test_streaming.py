@@ -78,3 +78,14 @@ def test_trending_tracks_drops_late_jams(spark, tmp_path):
     got = sorted((str(r["day"]), r["track_id"], r["n"]) for r in table.read(spark).collect())
     assert got == [("2014-01-10", "T1", 1), ("2014-01-13", "T2", 1), ("2014-01-19", "T1", 1)]
     assert [r["jam_id"] for r in spark.read.parquet(late).collect()] == ["J3"]
+
+
+def test_row_digest_tells_rows_apart_like_distinct(spark):
+    # NULLs in different places, a comma inside text, and -0.0 next to 0.0
+    rows = [(0.0, None, "a"), (-0.0, None, "a"), (None, 1.0, "a"), (1.0, None, "a"), (None, None, "a,b"),
+            (None, None, "a"), (None, None, "a"), (float("nan"), None, "a"), (float("nan"), None, "a")]
+    df = spark.createDataFrame(rows, "x double, y double, s string")
+    digests = df.select(jobs.row_digest(df).alias("h"))
+    assert digests.distinct().count() == df.distinct().count() == 6
+    assert dict(digests.schema.fields[0].jsonValue())["type"] == "binary"
+    assert {len(r["h"]) for r in digests.collect()} == {32}
