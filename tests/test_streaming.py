@@ -1,6 +1,5 @@
 """Streaming jobs reach the batch answers, and restarts neither lose nor repeat rows."""
 
-import pandas as pd
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_rows_equal

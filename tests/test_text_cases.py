@@ -3,8 +3,6 @@
 import unicodedata
 from collections import Counter
 
-from pyspark.sql import functions as F
-
 from tidewater.operators import text as ops
 from tidewater.plans import text as jobs
 from tidewater.sources.tables import read_table

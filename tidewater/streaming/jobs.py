@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.columns import finite
 from tidewater.operators import flights as fl
 from tidewater.operators.sequence import with_running_max_before
 from tidewater.operators.upsert import VersionedTable
