@@ -201,6 +201,8 @@ def corpus_neighbourhoods(lines: DataFrame, scores: Column, k: int = 2) -> DataF
     for p in reversed(parts):
         contexts[p] = (contexts[p][0], list(running))
         running = (first[p] + running)[:k]
+    # 2k scores per partition: shipped once per executor, not inside every task's closure.
+    shared_contexts = lines.sparkSession.sparkContext.broadcast(contexts)
 
     def sums(batches):
         import numpy as np
@@ -220,7 +222,7 @@ def corpus_neighbourhoods(lines: DataFrame, scores: Column, k: int = 2) -> DataF
             if len(b) == 0:
                 continue
             if left is None:
-                ctx_left, ctx_right = contexts[int(b["_part"].iloc[0])]
+                ctx_left, ctx_right = shared_contexts.value[int(b["_part"].iloc[0])]
                 left = np.array([0.0] * (k - len(ctx_left)) + [float(v) for v in ctx_left])
                 right = np.array([float(v) for v in ctx_right] + [0.0] * (k - len(ctx_right)))
             w = np.concatenate([pend_w, np.concatenate(b["w"].to_numpy())])
