@@ -161,8 +161,9 @@ def corpus_neighbourhoods(lines: DataFrame, scores: Column, k: int = 2) -> DataF
     range-partitioned on (doc_id, line_no) and checkpointed.  A first narrow
     pass (no shuffle) takes the first and last ``k`` token scores of every
     partition, from which the driver works out, per partition, the ``k``
-    scores just before and after it (a handful of numbers per partition).  Each partition then
-    computes its sums in one vectorised pass and pre-aggregates by word.
+    scores just before and after it (a handful of numbers per partition,
+    broadcast to the executors).  Each partition then computes its sums in
+    one vectorised pass and pre-aggregates by word.
     """
     from tidewater.operators.sequence import range_sorted
 
