@@ -94,8 +94,12 @@ def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return split.select("track_id", "artist_key", "title_key", "downloads", "is_test")
 
 
-def _split_frames(spark: SparkSession, tables_dir: str, features: list[str] = ops.FEATURES):
-    table = models.split_flag(training_table(spark, tables_dir))
+def _split_frames(spark: SparkSession, tables_dir: str, features: list[str] = ops.FEATURES,
+                  stored: DataFrame | None = None):
+    """Training and hold-out rows; ``stored`` reuses a training table already built in this job."""
+    if stored is None:
+        stored = stored_training_table(spark, tables_dir)
+    table = models.split_flag(stored.select(*ops.TRAINING_COLUMNS))
     frame = models.model_frame(table, features)
     return frame.filter(~F.col("is_test")), frame.filter(F.col("is_test"))
 
@@ -110,8 +114,9 @@ def train_random_forest_downloads(spark: SparkSession, tables_dir: str) -> DataF
     return models.predictions(models.random_forest(**FOREST_PARAMS).fit(train), test)
 
 
-def _boosted(spark: SparkSession, tables_dir: str, mode: str = "train", folder: str | None = None):
-    train, test = _split_frames(spark, tables_dir)
+def _boosted(spark: SparkSession, tables_dir: str, mode: str = "train", folder: str | None = None,
+             stored: DataFrame | None = None):
+    train, test = _split_frames(spark, tables_dir, stored=stored)
     folder = folder or run_folder(spark, "models")
     model = models.train_or_load(train, folder, "gbt", mode, **GBT_PARAMS)
     return model, test
@@ -123,9 +128,13 @@ def train_boosted_downloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def predict_downloads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole prediction job: train the boosted model, score every query, store it."""
-    model, _ = _boosted(spark, tables_dir)
-    looked = lookup_features(spark, tables_dir)
+    """The whole prediction job: train the boosted model, score every query, store it.
+
+    The training table is built once and serves both the model and the lookups.
+    """
+    stored = stored_training_table(spark, tables_dir)
+    model, _ = _boosted(spark, tables_dir, stored=stored)
+    looked = ops.lookup_features(_read(spark, tables_dir, "song_queries"), stored)
     scored = model.transform(looked).select("query_id", "matched", "label", "prediction")
     out = f"{run_folder(spark, 'predictions')}/predictions"
     scored.write.mode("overwrite").parquet(out)
@@ -133,9 +142,10 @@ def predict_downloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def regression_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    model, test = _boosted(spark, tables_dir)
+    stored = stored_training_table(spark, tables_dir)
+    model, test = _boosted(spark, tables_dir, stored=stored)
     held_out = models.rmse(models.predictions(model, test)).withColumn("dataset", F.lit("test"))
-    looked = lookup_features(spark, tables_dir)
+    looked = ops.lookup_features(_read(spark, tables_dir, "song_queries"), stored)
     queries = models.rmse(model.transform(looked).select("label", "prediction")).withColumn("dataset", F.lit("queries"))
     return held_out.unionByName(queries).select("dataset", "n", "rmse")
 
