@@ -287,15 +287,21 @@ def delay_distribution(report: DataFrame) -> DataFrame:
 
 
 def frequent_partners(report: DataFrame, n: int = 9) -> DataFrame:
-    """Report rows of the ``n`` partners with the most monthly rows per entity."""
+    """Report rows of the ``n`` partners with the most monthly rows per entity.
+
+    Two windows over the report, with no join back: the partner's month count,
+    then its dense rank within the entity (ties by partner code, so each
+    partner gets its own rank).  A window holds one entity's rows, at most
+    one per partner and month, so its size is bounded by the calendar and the
+    partner list, not by the number of flights.
+    """
     from pyspark.sql.window import Window
 
-    counts = report.groupBy("kind", "entity", "partner").agg(F.count(F.lit(1)).alias("_months"))
+    months = F.count(F.lit(1)).over(Window.partitionBy("kind", "entity", "partner"))
+    counted = report.withColumn("_months", months)
     w = Window.partitionBy("kind", "entity").orderBy(F.desc("_months"), F.asc("partner"))
-    ranked = counts.withColumn("partner_rank", F.row_number().over(w).cast("int")).filter(F.col("partner_rank") <= n)
-    return report.join(ranked.select("kind", "entity", "partner", "partner_rank"), ["kind", "entity", "partner"]).select(
-        "kind", "entity", "partner", "partner_rank", "year", "month", "mean_delay"
-    )
+    ranked = counted.withColumn("partner_rank", F.dense_rank().over(w).cast("int")).filter(F.col("partner_rank") <= n)
+    return ranked.select("kind", "entity", "partner", "partner_rank", "year", "month", "mean_delay")
 
 
 NATURAL_KEY = ["year", "month", "day", "carrier", "flight_num", "origin"]
