@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -56,9 +55,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
-    """A new, unique output folder for one run of ``job`` in the shared folder."""
-    base = checkpoint_dir(spark)
-    path = f"{base.rstrip('/')}/{job}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    """The path of a new, unique output folder for one run of ``job`` in the shared folder.
+
+    Spark's writers create it, on whatever file system the path names.
+    """
+    return f"{checkpoint_dir(spark).rstrip('/')}/{job}-{uuid.uuid4().hex[:12]}"
