@@ -17,7 +17,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from tidewater.llm.tables import read
 
@@ -94,20 +93,16 @@ def _fit_machine(x: np.ndarray, positive: np.ndarray, penalty: float = 1e-4, ste
 
 def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "lang", *, sample_rows: int = 4000,
         features: int = 2048, families: dict[str, str] = FAMILIES) -> LanguageModel:
-    """Fits the machines on at most ``sample_rows`` labelled texts, spread evenly over the labels.
+    """Fits the machines on about ``sample_rows`` labelled texts at most, spread evenly over the labels.
 
-    Rows without a label or without a letter teach nothing.  The sample is
-    the rows with the smallest hashes of their text, so reruns draw the same.
+    Rows without a label or without a letter teach nothing.  A hash of the text
+    decides whether a row is drawn, so reruns draw the same.
     """
     texts = labelled.select(F.col(label_col).alias("label"), F.col(text_col).alias("text")).where("label is not null and text is not null")
-    labels = texts.select("label").distinct().count()
-    per_label = max(1, sample_rows // max(labels, 1))
-    order = Window.partitionBy("label").orderBy("drawn")
-    drawn = texts.select("label", F.xxhash64("text").alias("drawn")).distinct()
-    drawn = drawn.withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_label).drop("n")
-    # At most sample_rows pairs of a label and a number.
-    sample = texts.withColumn("drawn", F.xxhash64("text")).join(F.broadcast(drawn), ["label", "drawn"], "left_semi")
-    sample = sample.dropDuplicates(["label", "drawn"])
+    sizes = texts.groupBy("label").agg(F.count("*").alias("rows"))
+    per_label = max(1, sample_rows // max(sizes.count(), 1))
+    drawn = texts.join(sizes, "label").withColumn("drawn", F.xxhash64("text"))
+    sample = drawn.where((F.col("drawn") / 2.0**64 + 0.5) * F.col("rows") < per_label).dropDuplicates(["label", "drawn"])
 
     def vectors(batches):
         for batch in batches:

@@ -79,10 +79,12 @@ def repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     folder = run_folder(spark, "line-runs")
     found = F.array_distinct(F.transform(_lines(F.col(text_col)), lambda line: _hashes(line, min_chars)))
     held = documents.select(F.col(id_col).alias("doc"), F.explode(found).alias("key")).where("key is not null")
-    held = held.select("doc", "key.*").distinct()
-    common = held.groupBy(*_KEY).agg(F.count("*").alias("docs")).where(F.col("docs") >= min_docs).select(*_KEY)
-    held.join(common, _KEY).write.parquet(f"{folder}/held")
-    held = spark.read.schema("h1 long, h2 long, doc long").parquet(f"{folder}/held")
+    held.select("doc", "key.*").distinct().write.parquet(f"{folder}/held")
+    held = spark.read.schema("doc long, h1 long, h2 long").parquet(f"{folder}/held")
+    common = held.groupBy(*_KEY).agg(F.count("*").alias("docs")).where(F.col("docs") >= min_docs)
+    common.select(*_KEY).write.parquet(f"{folder}/common")
+    # From stored tables, Spark splits the rows of a line that very many documents hold.
+    held = held.join(spark.read.schema("h1 long, h2 long").parquet(f"{folder}/common"), _KEY)
 
     edges = held.select(F.percentile_approx("doc", [i / batches for i in range(1, batches)], 1000)).first()[0] or []
     bounds = [None, *sorted(set(edges)), None]

@@ -66,7 +66,7 @@ def exponent_for_repetition(sources: DataFrame, most: float) -> float:
 
 def mix_sources(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", *,
                 max_passes: float = 2.0, entropy: float | None = None, budget: int | None = None,
-                block_tokens: int = 1 << 20, shard_rows: int = 20_000, seed: int = 0) -> DataFrame:
+                block_tokens: int = 1 << 20, shard_rows: int = 2_000, seed: int = 0) -> DataFrame:
     """``documents`` as the mix reads them: a row for each time that a document is read.
 
     New columns (replaced if present): ``n_tokens`` (words and an end mark),
