@@ -37,10 +37,17 @@ def runs(text: str | None) -> np.ndarray:
     return found
 
 
+def _slices(batches, rows: int = 400):
+    """The batches in parts of few texts, so that the runs of one part fit in little memory."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.iloc[start : start + rows]
+
+
 def count_runs(texts: DataFrame, text_col: str = "text") -> DataFrame:
     """``run`` and its number ``n`` in all texts; each batch of texts is counted before the shuffle."""
     def counted(batches):
-        for batch in batches:
+        for batch in _slices(batches):
             found = [np.unique(runs(text), return_counts=True) for text in batch["text"]]
             if found:
                 counts = pd.Series(np.concatenate([n for _, n in found])).groupby(np.concatenate([r for r, _ in found])).sum()
@@ -81,7 +88,7 @@ def score_documents(documents: DataFrame, values: DataFrame, id_col: str = "doc_
     repeat an id are scored as one text.
     """
     def exploded(batches):
-        for batch in batches:
+        for batch in _slices(batches):
             found = [np.unique(runs(text), return_counts=True) for text in batch["text"]]
             sizes = [len(r) for r, _ in found]
             yield pd.DataFrame({"id": np.repeat(batch["id"].to_numpy(), sizes), "run": np.concatenate([r for r, _ in found] or [[]]),
