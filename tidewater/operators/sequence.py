@@ -9,6 +9,8 @@ partition from a table with one row per partition.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -59,6 +61,7 @@ def with_running_max_before(df: DataFrame, order_cols: list[str], value_col: str
         F.max("_pmax").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),
     )
     joined = local.join(F.broadcast(carry), "_part", "left")
-    start = F.lit(initial) if initial is not None else F.lit(None)
+    # As text, a time without a zone keeps its clock time wherever the driver runs.
+    start = F.lit(str(initial) if isinstance(initial, datetime) else initial)
     best = F.greatest(F.col("_local"), F.col("_carry"), start.cast(df.schema[value_col].dataType))
     return joined.withColumn(out_col, best).drop("_part", "_local", "_carry")

@@ -31,7 +31,9 @@ class VersionedTable:
         try:
             log = spark.read.schema("version INT, batch_id BIGINT").json(self._commits)
             row = log.agg(F.max(F.struct("version", "batch_id")).alias("m")).collect()[0]["m"]
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         return None if row is None else (row["version"], row["batch_id"])
 

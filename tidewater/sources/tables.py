@@ -75,8 +75,9 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_table_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read the files of table ``name`` as a stream, picking up new files as they land."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+    """Read table ``name``, one file or a folder of them, as a stream that picks up new files as they land."""
+    reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(tables_dir)
+    # A pattern that only the table's own path matches: unlike a plain path, it may name a single file.
+    return reader.parquet(table_path(tables_dir, name)[:-1] + "[t]")

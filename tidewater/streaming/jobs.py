@@ -5,6 +5,7 @@ Each job reads its table's files as a stream, processes what has arrived
 neither loses nor repeats input.  Results are merged into versioned tables
 (see ``tidewater.operators.upsert``) inside ``foreachBatch``; every merge is
 keyed by the micro-batch id, so a batch replayed after a failure is skipped.
+Called again with the same ``folder``, a job goes on where it stopped.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ def row_digest(df: DataFrame) -> Column:
         c = F.col(f.name)
         if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
             c = F.when(c == 0, F.lit(0.0).cast(f.dataType)).otherwise(c)
+        elif isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType)):
+            c = c.cast("string")  # JSON would cut it to milliseconds
         cols.append(c.alias(f.name))
     return F.unhex(F.sha2(F.to_json(F.struct(*cols)), 256))
 
@@ -134,10 +137,9 @@ def run_trending_tracks(spark: SparkSession, jams_stream: DataFrame, folder: str
         last = table.last_commit(spark)
         if last is not None and batch_id <= last[1]:
             return
-        try:
+        seen = None
+        if last is not None:  # every committed batch has stored its greatest time
             seen = spark.read.parquet(horizon).filter(F.col("batch_id") < batch_id).agg(F.max("max_event")).collect()[0][0]
-        except Exception:
-            seen = None
         flagged = with_running_max_before(batch, ["received_at", "jam_id"], "jammed_at", "_before", seen)
         late_cond = F.coalesce(
             F.col("jammed_at") < F.col("_before") - F.expr(f"INTERVAL {late_after_days} DAYS"), F.lit(False)
@@ -158,26 +160,26 @@ def run_trending_tracks(spark: SparkSession, jams_stream: DataFrame, folder: str
     return table, late_path
 
 
-def streaming_flight_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    folder = run_folder(spark, "stream_flight_activity")
+def streaming_flight_activity(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    folder = folder or run_folder(spark, "stream_flight_activity")
     table = run_flight_activity(spark, read_table_stream(spark, tables_dir, "flights"), folder)
     return table.read(spark).select("kind", "code", "n")
 
 
-def streaming_latest_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
-    folder = run_folder(spark, "stream_latest_flights")
+def streaming_latest_flights(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    folder = folder or run_folder(spark, "stream_latest_flights")
     table = run_latest_flights(spark, read_table_stream(spark, tables_dir, "flights"), folder)
     return table.read(spark).select(*fl.VERSION_COLUMNS)
 
 
-def streaming_carrier_monthly_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
-    folder = run_folder(spark, "stream_carrier_delay")
+def streaming_carrier_monthly_delay(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    folder = folder or run_folder(spark, "stream_carrier_delay")
     table = run_carrier_monthly_delay(spark, read_table_stream(spark, tables_dir, "flights"), folder)
     out = table.read(spark).filter(F.col("flights") > 0)
     return out.select("carrier", "year", "month", (F.col("total") / F.col("flights")).alias("mean_delay"), "flights")
 
 
-def streaming_trending_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    folder = run_folder(spark, "stream_trending_tracks")
+def streaming_trending_tracks(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    folder = folder or run_folder(spark, "stream_trending_tracks")
     table, _ = run_trending_tracks(spark, read_table_stream(spark, tables_dir, "jams"), folder)
     return table.read(spark).select("day", "track_id", F.col("n").cast("long").alias("n"))
