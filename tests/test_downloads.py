@@ -95,8 +95,7 @@ def test_predictions_for_every_query(spark, sf001):
 
 
 def test_ablation_leaves_each_feature_out_once(spark, sf001):
-    sf0001 = "/".join(sf001.split("/")[:-1]) + "/sf0.001"
-    rows = {r["left_out"]: (r["features"], r["rmse"]) for r in jobs.feature_ablation(spark, sf0001).collect()}
+    rows = {r["left_out"]: (r["features"], r["rmse"]) for r in jobs.feature_ablation(spark, sf001).collect()}
     assert set(rows) == {"none", *ops.FEATURES}
     assert rows["none"][0] == len(ops.FEATURES)
     assert all(n == len(ops.FEATURES) - 1 for k, (n, _) in rows.items() if k != "none")
