@@ -58,6 +58,7 @@ CASES = [
     (routing.backtest_itineraries, routing.BACKTEST_ITINERARIES_SQL),
     (routing.backtest_summary, routing.BACKTEST_SUMMARY_SQL),
     (flights.carrier_delay_trend, flights.CARRIER_DELAY_TREND_SQL),
+    (flights.carrier_on_time_share, flights.CARRIER_ON_TIME_SHARE_SQL),
     (flights.airport_delay_trend, flights.AIRPORT_DELAY_TREND_SQL),
     (clustering.genre_neighbours, clustering.GENRE_NEIGHBOURS_SQL),
 ]

@@ -34,13 +34,12 @@ def catalogue_counts(songs: DataFrame) -> DataFrame:
     )
 
 
-def approx_catalogue_counts(songs: DataFrame, lg_k: int = 16, exact_below: int = 1000) -> DataFrame:
-    """The catalogue counts from mergeable HyperLogLog sketches, exact for small counts.
+def approx_catalogue_counts(songs: DataFrame, lg_k: int = 16) -> DataFrame:
+    """The catalogue counts from mergeable theta sketches, in one pass.
 
-    One pass builds five sketches of ``2**lg_k`` buckets (relative standard
-    error about ``1.04 / 2**(lg_k / 2)``, 0.4% for the default).  Any estimate
-    under twice ``exact_below`` is recounted exactly in a second, cheap pass:
-    a small distinct set aggregates to a few rows per task.
+    A sketch keeps the ``2**lg_k`` smallest hashes.  Up to about that many
+    distinct values it counts exactly; beyond, the relative standard error is
+    about ``1 / 2**(lg_k / 2)``, 0.4% for the default.
     """
     def nz(c: str) -> Column:
         return F.when(non_empty(c), F.col(c))
@@ -55,14 +54,8 @@ def approx_catalogue_counts(songs: DataFrame, lg_k: int = 16, exact_below: int =
             F.concat(F.length("artist_id").cast("string"), F.lit(":"), F.col("artist_id"), F.col("release")),
         ),
     }
-    sketches = songs.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(e, lg_k)).alias(k) for k, e in exprs.items()])
-    est = sketches.collect()[0].asDict()
-    small = [k for k, v in est.items() if v < 2 * exact_below]
-    if small:
-        exact = songs.agg(*[F.count_distinct(exprs[k]).alias(k) for k in small]).collect()[0].asDict()
-        est.update(exact)
-    spark = songs.sparkSession
-    return spark.createDataFrame([tuple(int(est[k]) for k in exprs)], ", ".join(f"{k} BIGINT" for k in exprs))
+    return songs.agg(*[F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg(e, lg_k)), F.lit(0)).cast("bigint").alias(k)
+                       for k, e in exprs.items()])
 
 
 def top_tracks(songs: DataFrame, metric: str, n: int = 5) -> DataFrame:
@@ -131,7 +124,7 @@ def title_words(songs: DataFrame, letters_only: bool = False) -> DataFrame:
     """
     title = F.col("title")
     if letters_only:
-        words = F.split(F.upper(F.regexp_replace(title, r"[^\p{L}\s]", "")), r"\s+")
+        words = F.split(F.upper(F.regexp_replace(title, r"[^\p{L}\s\p{Z}]", "")), r"[\s\p{Z}]+")
         stop = STOP_WORDS
     else:
         words = F.split(F.upper(title), " ")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tidewater.functions.columns import finite, non_empty
 from tidewater.operators.sequence import with_previous
@@ -147,6 +148,16 @@ def assign(pts: DataFrame, centroids: list[tuple[float, float]]) -> DataFrame:
     return pts.select("track_id", "song_id", "title", "x", "y", cx.alias("centroid_x"), cy.alias("centroid_y"))
 
 
+def cluster_summary(assigned: DataFrame) -> DataFrame:
+    """Size, centroid and value range of each cluster, numbered from the lowest centroid."""
+    clusters = assigned.groupBy("centroid_x", "centroid_y").agg(
+        F.count(F.lit(1)).alias("tracks"), F.min("x").alias("min_x"), F.max("x").alias("max_x"),
+        F.min("y").alias("min_y"), F.max("y").alias("max_y"))
+    # One row per cluster, so one task may order them.
+    number = F.row_number().over(Window.orderBy("centroid_x", "centroid_y"))
+    return clusters.select(number.alias("cluster"), "centroid_x", "centroid_y", "tracks", "min_x", "max_x", "min_y", "max_y")
+
+
 def label_clusters(assigned: DataFrame, centroids: list[tuple[float, float]],
                    names: list[str] = LOUDNESS_LABELS) -> DataFrame:
     """Names clusters in ascending centroid order: the first name is the lowest."""

@@ -241,6 +241,14 @@ def monthly_delay_report(valid: DataFrame, carriers: list[str], airports: list[s
     return out.filter(F.col("flights") > 0)
 
 
+def on_time_share(valid: DataFrame) -> DataFrame:
+    """Flown flights per carrier and month, and how many of them arrived no later than scheduled."""
+    on_time = F.count_if((F.col("arr_delay") <= 0) & ~F.isnan("arr_delay"))
+    counts = valid.filter(F.col("cancelled") == 0).groupBy("carrier", "year", "month").agg(
+        F.count(F.lit(1)).alias("flights"), on_time.alias("on_time"))
+    return counts.withColumn("share", F.col("on_time") / F.col("flights"))
+
+
 def delay_trend(valid: DataFrame, codes: list[str], entity: str = "carrier") -> DataFrame:
     """Month-over-month change of each ``entity``'s mean normalised delay.
 

@@ -44,7 +44,8 @@ def leg_delay_profile(flights: DataFrame, request_years: list[int]) -> DataFrame
     it (the list of distinct request years is short) and is summed once more.
     """
     years = sorted({int(y) for y in request_years})
-    history = flights.filter(history_rule()).distinct()
+    # As a plain comparison, the bound on the year is pushed into the scan.
+    history = flights.filter(F.col("year") < max(years, default=0)).filter(history_rule()).distinct()
     per_year = history.groupBy(*PROFILE_KEY, "year").agg(
         F.sum(effective_delay()).alias("_sum"), F.count(F.lit(1)).alias("_n")
     )
@@ -151,7 +152,7 @@ def itinerary_lists(recommended: DataFrame) -> DataFrame:
 def parse_itinerary_lists(text: DataFrame) -> DataFrame:
     """Typed leg rows from itinerary-list text: (request_id, itinerary_no, leg_no, leg fields).
 
-    Malformed numbers become NULL rather than failing the job.
+    Malformed numbers and missing fields become NULL rather than failing the job.
     """
     its = text.select("request_id", F.posexplode(F.split("itineraries", "/")).alias("itinerary_no", "it"))
     legs = its.select("request_id", "itinerary_no", F.posexplode(F.split("it", "@")).alias("leg_no", "leg"))
@@ -159,7 +160,7 @@ def parse_itinerary_lists(text: DataFrame) -> DataFrame:
     ints = {"year", "month", "day", "crs_dep", "crs_arr"}
     return legs.select(
         "request_id", F.col("itinerary_no").cast("int"), (F.col("leg_no") + 1).cast("int").alias("leg_no"),
-        *[(F.expr(f"try_cast(split(leg, ',')[{i}] AS INT)") if name in ints else f.getItem(i)).alias(name)
+        *[(F.expr(f"try_cast(get(split(leg, ','), {i}) AS INT)") if name in ints else F.get(f, F.lit(i))).alias(name)
           for i, name in enumerate(LEG_FIELDS)],
     )
 

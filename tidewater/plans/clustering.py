@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewater.operators import clustering as ops
 from tidewater.operators import graph
@@ -52,6 +55,14 @@ def kmeans_artist_song_hotness(spark: SparkSession, tables_dir: str) -> DataFram
     return _kmeans(spark, tables_dir, "artist_hotness", "song_hotness")[0]
 
 
+def kmeans_cluster_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clusters of all five clusterings, as the legends of their plots list them."""
+    presets = {"loudness": kmeans_loudness, "length": kmeans_length, "tempo": kmeans_tempo, "hotness": kmeans_hotness,
+               "artist_hotness_hotness": kmeans_artist_song_hotness}
+    summaries = [ops.cluster_summary(job(spark, tables_dir)).select(F.lit(name).alias("preset"), "*") for name, job in presets.items()]
+    return reduce(DataFrame.unionByName, summaries)
+
+
 def loudness_cluster_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     assigned, centroids = _kmeans(spark, tables_dir, "loudness")
     return ops.label_clusters(assigned, centroids)

@@ -32,7 +32,7 @@ def clean_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     valid.write.mode("overwrite").partitionBy("year", "month").parquet(f"{out}/valid")
     (ops.tag_failures(flights.filter(~ops.is_valid()))
         .write.mode("overwrite").partitionBy("failed_rule").parquet(f"{out}/quarantine"))
-    stored = spark.read.parquet(f"{out}/valid")
+    stored = spark.read.schema(valid.schema).parquet(f"{out}/valid")
     return stored.select(*ops.CLEAN_COLUMNS)
 
 
@@ -41,12 +41,16 @@ def flight_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.quality_report(_flights(spark, tables_dir))
 
 
-def latest_flight_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Most recently filed version of every flight, merged into a stored table."""
+def latest_flight_versions(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Most recently filed version of every flight, merged into a stored table.
+
+    With the ``folder`` of an earlier call, the flights are merged into its table.
+    """
     from tidewater.operators.upsert import VersionedTable
 
-    table = VersionedTable(run_folder(spark, "latest_flights"))
-    table.merge(spark, _flights(spark, tables_dir), ops.latest_versions, batch_id=0)
+    table = VersionedTable(folder or run_folder(spark, "latest_flights"))
+    last = table.last_commit(spark)
+    table.merge(spark, _flights(spark, tables_dir), ops.latest_versions, batch_id=last[1] + 1 if last else 0)
     return table.read(spark)
 
 
@@ -92,7 +96,7 @@ def monthly_delay_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_folder(spark, "monthly_delay_report")
     report = _report(_flights(spark, tables_dir))
     report.write.mode("overwrite").partitionBy("kind", "month").parquet(out)
-    return spark.read.parquet(out).select("kind", "entity", "partner", "year", "month", "mean_delay")
+    return spark.read.schema(report.schema).parquet(out).select("kind", "entity", "partner", "year", "month", "mean_delay")
 
 
 def delay_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,6 +107,11 @@ def frequent_partners(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.frequent_partners(_report(_flights(spark, tables_dir)))
 
 
+def carrier_on_time_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How punctual every carrier was in every month."""
+    return ops.on_time_share(ops.valid_flights(_flights(spark, tables_dir)))
+
+
 def carrier_delay_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How each of the five busiest carriers' mean delay moved from month to month."""
     flights = _flights(spark, tables_dir)
@@ -240,3 +249,9 @@ def _trend_sql(entity: str, top: str) -> str:
 
 CARRIER_DELAY_TREND_SQL = _trend_sql("carrier", "top_carriers")
 AIRPORT_DELAY_TREND_SQL = _trend_sql("dest", "top_airports")
+
+CARRIER_ON_TIME_SHARE_SQL = (
+    f"WITH {_VALID_CTE} SELECT carrier, year, month, count(*) AS flights, "
+    "count(*) FILTER (arr_delay <= 0) AS on_time, count(*) FILTER (arr_delay <= 0) / count(*) AS share "
+    "FROM flights_valid WHERE cancelled = 0 GROUP BY carrier, year, month"
+)

@@ -22,15 +22,20 @@ def _profile(spark: SparkSession, tables_dir: str, requests: DataFrame) -> DataF
 def _request_profile(spark: SparkSession, tables_dir: str, requests: DataFrame) -> DataFrame:
     """The profile restricted to legs that can serve one of ``requests``."""
     flights = ops.relevant_history(read_table(spark, tables_dir, "flights"), requests)
-    return ops.leg_delay_profile(flights, _request_years(requests))
+    profile = ops.leg_delay_profile(flights, _request_years(requests))
+    # Both legs of a connection are looked up in it: stored, it is worked out once.
+    out = f"{run_folder(spark, 'request_profile')}/profile"
+    profile.write.parquet(out)
+    return spark.read.schema(profile.schema).parquet(out)
 
 
 def leg_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The routing model, stored partitioned by month and returned as stored."""
     requests = read_table(spark, tables_dir, "route_requests")
     out = f"{run_folder(spark, 'leg_profile')}/profile"
-    _profile(spark, tables_dir, requests).write.mode("overwrite").partitionBy("month").parquet(out)
-    stored = spark.read.parquet(out)
+    profile = _profile(spark, tables_dir, requests)
+    profile.write.mode("overwrite").partitionBy("month").parquet(out)
+    stored = spark.read.schema(profile.schema).parquet(out)
     return stored.select("before_year", "origin", "dest", "crs_dep", "crs_arr", "month", "carrier", "mean_delay", "flights")
 
 
@@ -52,7 +57,7 @@ def recommend_itineraries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole routing job: all requests in one plan, stored per request."""
     out = f"{run_folder(spark, 'recommendations')}/by_request"
     recs = _recommended(spark, tables_dir).select(*_REC_COLUMNS)
-    recs.write.mode("overwrite").partitionBy("request_id").parquet(out)
+    recs.repartition("request_id").write.mode("overwrite").partitionBy("request_id").parquet(out)
     return spark.read.schema(recs.schema).parquet(out).select(*_REC_COLUMNS)
 
 
