@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.tables import read
+from tidewater.session import run_folder
 
 UNDETERMINED = "und"
 
@@ -99,7 +100,10 @@ def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "lang", *,
     decides whether a row is drawn, so reruns draw the same.
     """
     texts = labelled.select(F.col(label_col).alias("label"), F.col(text_col).alias("text")).where("label is not null and text is not null")
-    sizes = texts.groupBy("label").agg(F.count("*").alias("rows"))
+    # From a file, Spark knows that the counts are small and joins them without moving the texts.
+    path = f"{run_folder(labelled.sparkSession, 'labels')}/counts"
+    texts.groupBy("label").agg(F.count("*").alias("rows")).coalesce(1).write.parquet(path)
+    sizes = labelled.sparkSession.read.schema("label string, rows long").parquet(path)
     per_label = max(1, sample_rows // max(sizes.count(), 1))
     drawn = texts.join(sizes, "label").withColumn("drawn", F.xxhash64("text"))
     sample = drawn.where((F.col("drawn") / 2.0**64 + 0.5) * F.col("rows") < per_label).dropDuplicates(["label", "drawn"])
