@@ -22,6 +22,7 @@ from math import comb
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -119,13 +120,15 @@ def _classes(documents: DataFrame, words: int) -> DataFrame:
     """``id``, the key of its n-gram set and the signature of every document."""
     def sketch(batches):
         for batch in batches:
-            rows = []
-            for number, text in zip(batch["id"], batch["text"]):
-                shingles = shingle_set(text, words)
-                rows.append((number, xxhash.xxh3_128_digest(shingles.tobytes()), signature(shingles).tobytes()))
-            yield pd.DataFrame(rows, columns=["id", "set_key", "signature"])
-
-    return documents.mapInPandas(sketch, "id long, set_key binary, signature binary")
+            keys, signatures = [], []
+            for text in batch["text"]:  # one text at a time becomes a Python string, not the whole batch
+                shingles = shingle_set(text.as_py(), words)
+                keys.append(xxhash.xxh3_128_digest(shingles.tobytes()))
+                signatures.append(signature(shingles).tobytes())
+            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(keys, pa.binary()), pa.array(signatures, pa.binary())],
+                                             ["id", "set_key", "signature"])
+
+    return documents.mapInArrow(sketch, "id long, set_key binary, signature binary")
 
 
 def _candidate_edges(classes: DataFrame, threshold: float, tolerance: float, block: int) -> DataFrame:

@@ -15,6 +15,7 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +38,7 @@ FAMILIES = {
 
 _SPACE = 32
 _LETTERS = 0x33000  # the code points below this hold every letter in common use
+_PART = 1 << 16  # letters of a text that are hashed at a time, so that long texts need little memory
 
 
 @dataclass(frozen=True)
@@ -68,11 +70,14 @@ def letter_ngrams(text: str | None, features: int) -> np.ndarray | None:
     keep = letter.copy()
     keep[1:] |= letter[:-1]
     codes = np.concatenate(([_SPACE], np.where(letter, codes, _SPACE)[keep], [_SPACE])).astype(np.uint32)
-    one = codes * np.uint32(0x9E3779B1)
-    two = (one[:-1] ^ (one[:-1] >> np.uint32(15))) * np.uint32(0x85EBCA77) + codes[1:]
-    three = (two[:-1] ^ (two[:-1] >> np.uint32(13))) * np.uint32(0xC2B2AE3D) + codes[2:]
-    hashes = np.concatenate((one, two * np.uint32(0x27D4EB2F), three * np.uint32(0x165667B1)))
-    counts = np.bincount((hashes >> np.uint32(8)) % np.uint32(features), minlength=features)
+    counts = np.zeros(features, np.int64)
+    for start in range(0, len(codes), _PART):
+        part = codes[start : start + _PART + 2]  # the last two letters only end runs that begin before them
+        one = part * np.uint32(0x9E3779B1)
+        two = (one[:-1] ^ (one[:-1] >> np.uint32(15))) * np.uint32(0x85EBCA77) + part[1:]
+        three = (two[:-1] ^ (two[:-1] >> np.uint32(13))) * np.uint32(0xC2B2AE3D) + part[2:]
+        hashes = np.concatenate((one[:_PART], two[:_PART] * np.uint32(0x27D4EB2F), three * np.uint32(0x165667B1)))
+        counts += np.bincount((hashes >> np.uint32(8)) % np.uint32(features), minlength=features)
     vector = np.sqrt(counts).astype(np.float32)
     return vector / np.linalg.norm(vector)
 
@@ -156,10 +161,13 @@ def predict(model: LanguageModel, text: str | None) -> tuple[str, float]:
 
 def language_of(model: LanguageModel, text_col: str = "text") -> F.Column:
     """The predicted language and score of each text, as a struct column of ``lang`` and ``score``."""
-    def scored(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([predict(model, text) for text in texts], columns=["lang", "score"])
+    def scored(texts: pa.Array) -> pa.Array:
+        # One text at a time becomes a Python string, not the whole batch.
+        found = [predict(model, text.as_py()) for text in texts]
+        return pa.StructArray.from_arrays(
+            [pa.array([lang for lang, _ in found], pa.string()), pa.array([score for _, score in found], pa.float64())], ["lang", "score"])
 
-    return F.pandas_udf(scored, "lang string, score double")(F.col(text_col))
+    return F.arrow_udf(scored, "lang string, score double")(F.col(text_col))
 
 
 def identify(df: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:

@@ -135,7 +135,9 @@ def pack(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", s
     def packed(batches):
         held = list(batches)
         if held:
-            yield _pack(pd.concat(held, ignore_index=True), capacity, TaskContext.get().partitionId())
+            done = _pack(pd.concat(held, ignore_index=True), capacity, TaskContext.get().partitionId())
+            for start in range(0, len(done), 500):  # so that the texts are not held twice on their way out
+                yield done.iloc[start : start + 500]
 
     return rows.repartition(tasks, F.xxhash64("doc_id")).mapInPandas(packed, _COLUMNS)
 
