@@ -110,3 +110,11 @@ def test_genre_neighbours_brute_force(spark):
     got = {tuple(r) for r in graph.genre_neighbours(graph.artist_commonality(terms, pairs_per_task=5), n=3).collect()}
     assert got == want
     assert not any(r[0] == "B" for r in got)
+
+
+def test_artist_directory(spark):
+    rows = [{"artist_id": "A", "artist_name": n, "song_id": s, "year": y}
+            for n, s, y in [("b", "S1", 0), ("a", "S1", 1999), ("", "", 2004), (None, None, None)]]
+    rows += [{"artist_id": "B", "artist_name": None, "year": 0}, {"artist_id": "", "artist_name": "x"}, {"artist_id": None}]
+    out = sorted(map(tuple, ops.artist_directory(_songs(spark, rows)).collect()))
+    assert out == [("A", "a", 2, 4, 1, 1999, 2004), ("B", None, 0, 1, 0, None, None)]

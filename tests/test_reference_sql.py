@@ -17,6 +17,7 @@ CASES = [
     (catalog.popular_keys, catalog.POPULAR_KEYS_SQL),
     (catalog.prolific_artists_with_ties, catalog.PROLIFIC_ARTISTS_WITH_TIES_SQL),
     (catalog.prolific_artists, catalog.PROLIFIC_ARTISTS_SQL),
+    (catalog.artist_directory, catalog.ARTIST_DIRECTORY_SQL),
     (catalog.common_title_words, catalog.COMMON_TITLE_WORDS_SQL),
     (catalog.genre_hotness_by_song, catalog.GENRE_HOTNESS_BY_SONG_SQL),
     (catalog.hottest_genres, catalog.HOTTEST_GENRES_SQL),

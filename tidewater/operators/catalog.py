@@ -174,3 +174,24 @@ def genre_hotness_by_song(songs: DataFrame, term_edges: DataFrame) -> DataFrame:
 def hottest_genres(genres: DataFrame, n: int = 5) -> DataFrame:
     rounded = genres.select("term", F.round("mean_hotness", 9).alias("mean_hotness"))
     return ranked_top(rounded, [F.desc("mean_hotness"), F.asc("term")], n).select("rank", "term", "mean_hotness")
+
+
+def artist_directory(songs: DataFrame) -> DataFrame:
+    """One row per artist id: its usual name, name variants, tracks, songs and first and last year.
+
+    The usual name stands on most of the artist's tracks; ties go to the first
+    in code point order.  Unknown years (0) do not count.
+    """
+    listed = songs.filter(non_empty("artist_id"))
+    spelled = listed.filter(non_empty("artist_name")).groupBy("artist_id", "artist_name").agg(F.count(F.lit(1)).alias("n"))
+    names = spelled.groupBy("artist_id").agg(
+        F.min(F.struct(-F.col("n"), "artist_name")).getField("artist_name").alias("artist_name"), F.count(F.lit(1)).alias("names")
+    )
+    year = F.when(F.col("year") > 0, F.col("year"))
+    sizes = listed.groupBy("artist_id").agg(
+        F.count(F.lit(1)).alias("tracks"), F.count_distinct(F.when(non_empty("song_id"), F.col("song_id"))).alias("songs"),
+        F.min(year).alias("first_year"), F.max(year).alias("last_year"),
+    )
+    return sizes.join(names, "artist_id", "left").select(
+        "artist_id", "artist_name", F.coalesce("names", F.lit(0)).cast("long").alias("names"), "tracks", "songs", "first_year", "last_year"
+    )

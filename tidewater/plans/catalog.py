@@ -232,3 +232,22 @@ HOTTEST_GENRES_SQL = (
     "SELECT row_number() OVER (ORDER BY mean_hotness DESC, term)::INTEGER AS rank, term, mean_hotness FROM g "
     "ORDER BY mean_hotness DESC, term LIMIT 5"
 )
+
+
+def artist_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The usual name and catalogue size of every artist, to name the ids in rankings."""
+    return ops.artist_directory(_songs(spark, tables_dir))
+
+
+ARTIST_DIRECTORY_SQL = """
+WITH spelled AS (
+  SELECT artist_id, artist_name, count(*) AS n FROM songs WHERE artist_id <> '' AND artist_name <> '' GROUP BY ALL
+), usual AS (
+  SELECT artist_id, artist_name, row_number() OVER (PARTITION BY artist_id ORDER BY n DESC, artist_name) AS place FROM spelled
+)
+SELECT s.artist_id, any_value(u.artist_name) AS artist_name, count(DISTINCT nullif(s.artist_name, '')) AS names,
+       count(*) AS tracks, count(DISTINCT nullif(s.song_id, '')) AS songs,
+       min(s.year) FILTER (s.year > 0) AS first_year, max(s.year) FILTER (s.year > 0) AS last_year
+FROM songs s LEFT JOIN usual u ON u.artist_id = s.artist_id AND u.place = 1
+WHERE s.artist_id <> '' GROUP BY s.artist_id
+"""
