@@ -8,7 +8,7 @@ from tidewater.functions.text import lookup_key
 from tidewater.operators import features as ops
 from tidewater.operators import models
 from tidewater.plans import downloads as jobs
-from tidewater.sources.tables import SONGS
+from tidewater.sources.tables import SONGS, read_table
 
 
 def test_lookup_key_keeps_symbols(spark):
@@ -100,3 +100,18 @@ def test_ablation_leaves_each_feature_out_once(spark, sf001):
     assert rows["none"][0] == len(ops.FEATURES)
     assert all(n == len(ops.FEATURES) - 1 for k, (n, _) in rows.items() if k != "none")
     assert all(e is not None and e > 0 for _, e in rows.values())
+
+
+def test_sales_link_report(spark, odd):
+    tracks = spark.createDataFrame([("Ann, Bo", "One Two"), ("ann bo", "onetwo")], "artist_name string, title string")
+    sales = spark.createDataFrame(
+        [("ANNBO", "One  Two", 1.0, 5, "good"), ("Cy", "Three", 1.0, 7, "fair"), ("ann bo", "one two", 0.0, None, "good")],
+        "artist string, title string, price double, downloads long, confidence string")
+    out = {r["status"]: (r["n"], r["downloads"]) for r in ops.link_report(ops.with_link_status(sales, tracks)).collect()}
+    assert out == {"linked": (1, 5), "unlinked": (1, 7), "rejected": (1, 0)}
+    none = ops.link_report(ops.with_link_status(sales.limit(0), tracks)).collect()
+    assert sorted(map(tuple, none)) == [(s, 0, 0, None) for s in ("linked", "rejected", "unlinked")]
+    report = {r["status"]: r["n"] for r in jobs.sales_link_report(spark, odd).collect()}
+    rows = read_table(spark, odd, "downloads")
+    assert sum(report.values()) == rows.count()
+    assert report["linked"] + report["unlinked"] == ops.clean_downloads(rows).count()

@@ -109,6 +109,36 @@ def link_downloads(imputed: DataFrame, downloads: DataFrame, keep: list[str] | N
     return tracks.join(sales, ["artist_key", "title_key"])
 
 
+def with_link_status(downloads: DataFrame, imputed: DataFrame) -> DataFrame:
+    """Every sales row with its link keys and ``status``: ``rejected``, ``linked`` or ``unlinked``.
+
+    A row that the cleaning rules leave out is rejected; a usable one is linked
+    if at least one track has its keys.
+    """
+    usable = None
+    for _, ok in download_rules():
+        usable = ok if usable is None else usable & ok
+    tracks = imputed.select(
+        link_key(F.col("artist_name")).alias("artist_key"), link_key(F.col("title")).alias("title_key"), F.lit(True).alias("_found")
+    ).distinct()
+    joined = with_link_keys(downloads).join(tracks, ["artist_key", "title_key"], "left")
+    status = F.when(~usable, "rejected").when(F.col("_found"), "linked").otherwise("unlinked")
+    return joined.withColumn("status", status).drop("_found")
+
+
+def link_report(labelled: DataFrame) -> DataFrame:
+    """Rows, downloads and share of all rows for each of the three link statuses, zeros included."""
+    names = ["linked", "unlinked", "rejected"]
+    counted = labelled.agg(F.count(F.lit(1)).alias("all"), *[
+        part for name in names for part in (
+            F.count_if(F.col("status") == name).alias(f"{name}_n"),
+            F.coalesce(F.sum(F.when(F.col("status") == name, F.col("downloads"))), F.lit(0)).alias(f"{name}_downloads"))
+    ])
+    rows = [F.struct(F.lit(name).alias("status"), F.col(f"{name}_n").alias("n"), F.col(f"{name}_downloads").alias("downloads"),
+                     F.try_divide(F.col(f"{name}_n"), F.col("all")).alias("share")) for name in names]
+    return counted.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+
+
 LINK_COLUMNS = ["track_id", "song_id", "artist_key", "title_key", "price", "downloads", "confidence"]
 TRAINING_COLUMNS = [
     "song_id", "track_id", "artist_key", "title_key", "play_count", "jam_count", "price", "downloads",

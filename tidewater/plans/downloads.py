@@ -57,6 +57,14 @@ def link_downloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _linked(spark, tables_dir).select(*ops.LINK_COLUMNS)
 
 
+def sales_link_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of the store's sales the catalogue covers; the labelled sales rows are stored by status for review."""
+    labelled = ops.with_link_status(_read(spark, tables_dir, "downloads"), _imputed(spark, tables_dir))
+    out = f"{run_folder(spark, 'sales_link_report')}/sales"
+    labelled.write.partitionBy("status").parquet(out)
+    return ops.link_report(spark.read.schema(labelled.schema).parquet(out))
+
+
 def _training_with_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.training_table(_linked(spark, tables_dir), _read(spark, tables_dir, "jams"), _read(spark, tables_dir, "plays"))
 
