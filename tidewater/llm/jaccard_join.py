@@ -235,6 +235,10 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def one_of_each_class(documents: DataFrame) -> DataFrame:
-    """The documents without near duplicates: the smallest id of each class stays."""
+    """The documents without near duplicates: the smallest id of each class stays, once.
+
+    Rows without an id can't be compared; they all stay.
+    """
     similar = similar_documents(documents).where("class_id = doc_id").select("doc_id").distinct()
-    return documents.dropDuplicates(["doc_id"]).join(similar, "doc_id", "left_semi").select(*documents.columns)
+    kept = documents.dropDuplicates(["doc_id"]).join(similar, "doc_id", "left_semi").select(*documents.columns)
+    return kept.unionByName(documents.where("doc_id is null"))
