@@ -118,3 +118,16 @@ def test_artist_directory(spark):
     rows += [{"artist_id": "B", "artist_name": None, "year": 0}, {"artist_id": "", "artist_name": "x"}, {"artist_id": None}]
     out = sorted(map(tuple, ops.artist_directory(_songs(spark, rows)).collect()))
     assert out == [("A", "a", 2, 4, 1, 1999, 2004), ("B", None, 0, 1, 0, None, None)]
+
+
+def test_top_songs_lists_each_song_once(spark):
+    rows = [{"track_id": t, "song_id": s, "title": t.lower(), "tempo": v} for t, s, v in
+            [("T1", "S1", 90.0), ("T2", "S1", 120.0), ("T3", "S1", 120.0), ("T4", "S2", 100.0), ("T5", "S3", 100.0), ("T6", "S4", float("nan")), ("T7", None, 300.0)]]
+    got = [tuple(r) for r in ops.top_songs(_songs(spark, rows), "tempo").collect()]
+    assert got == [(1, "S1", "T2", "t2", 120.0), (2, "S2", "T4", "t4", 100.0), (3, "S3", "T5", "t5", 100.0)]
+
+
+def test_top_profiles_with_names(spark):
+    rows = [{"artist_id": "A", "artist_name": n, "familiarity": f, "artist_hotness": 0.5} for n, f in [("Ann", 0.4), ("ANN", 0.9), ("Ann", 0.4)]]
+    got = ops.top_profiles(ops.artist_profiles(_songs(spark, rows), with_name=True), "familiarity", "artist_hotness").collect()
+    assert [tuple(r) for r in got] == [(1, "A", "ANN", 0.9, 0.5), (2, "A", "Ann", 0.4, 0.5)]

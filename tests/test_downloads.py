@@ -11,6 +11,12 @@ from tidewater.plans import downloads as jobs
 from tidewater.sources.tables import SONGS, read_table
 
 
+def test_lookup_key_drops_whole_words(spark):
+    df = spark.createDataFrame([("Salt & Sand", "Us vs. Them"), ("salt and sand", "us them")], "a string, t string")
+    keys = df.select(lookup_key(F.col("a"), F.col("t"), ["and", "feat", "vs"])).collect()
+    assert [k[0] for k in keys] == ["saltsand_usthem"] * 2
+
+
 def test_lookup_key_keeps_symbols(spark):
     df = spark.createDataFrame([("Ke$ha & A+B_c (Exposé)", "Hi!")], "a string, t string")
     assert df.select(lookup_key(F.col("a"), F.col("t"))).collect()[0][0] == "ke$haa+bcexposé_hi"

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,11 +23,21 @@ def link_key(c: Column) -> Column:
     return F.regexp_replace(F.lower(c), r"[\s\p{Z},;]", "")
 
 
-def lookup_key_part(c: Column) -> Column:
-    """Lower-case and drop white space and Unicode punctuation; ``$``, ``+`` and accents stay."""
-    return F.regexp_replace(F.lower(c), r"[\s\p{Z}\p{P}]", "")
+def lookup_key_part(c: Column, drop_words: Collection[str] = ()) -> Column:
+    """Lower-case and drop white space and Unicode punctuation; ``$``, ``+`` and accents stay.
+
+    ``drop_words``, in lower case, go where they stand as whole words.
+    """
+    lower = F.lower(c)
+    if drop_words:
+        lower = F.regexp_replace(lower, rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(map(re.escape, drop_words))})(?![\p{{L}}\p{{N}}])", "")
+    return F.regexp_replace(lower, r"[\s\p{Z}\p{P}]", "")
 
 
-def lookup_key(artist: Column, title: Column) -> Column:
-    """The key users' song queries are matched on: ``artist_title``."""
-    return F.concat(lookup_key_part(artist), F.lit("_"), lookup_key_part(title))
+def lookup_key(artist: Column, title: Column, drop_words: Collection[str] = ()) -> Column:
+    """The key users' song queries are matched on: ``artist_title``.
+
+    With ``drop_words`` such as "and", "feat" and "vs", spellings with and
+    without these words meet.
+    """
+    return F.concat(lookup_key_part(artist, drop_words), F.lit("_"), lookup_key_part(title, drop_words))

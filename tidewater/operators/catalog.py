@@ -64,19 +64,32 @@ def top_tracks(songs: DataFrame, metric: str, n: int = 5) -> DataFrame:
     return ranked_top(rows, [F.desc(metric), F.asc("track_id")], n).select("rank", "track_id", "title", metric)
 
 
-def artist_profiles(songs: DataFrame) -> DataFrame:
-    """Distinct (artist, familiarity, hotness) as listed on tracks."""
+def top_songs(songs: DataFrame, metric: str, n: int = 5) -> DataFrame:
+    """The ``n`` songs with the largest finite ``metric``, each song id once; ties by song id.
+
+    A song on several albums counts with its track of the largest value (the
+    first track id, if several have it).
+    """
+    rows = songs.filter(non_empty("song_id") & non_empty("track_id") & finite(metric))
+    best = rows.groupBy("song_id").agg(F.max(metric).alias("_most"), F.min_by(F.struct("track_id", "title"), F.struct(-F.col(metric), "track_id")).alias("_track"))
+    best = best.select("song_id", "_track.*", F.col("_most").alias(metric))
+    return ranked_top(best, [F.desc(metric), F.asc("song_id")], n).select("rank", "song_id", "track_id", "title", metric)
+
+
+def artist_profiles(songs: DataFrame, with_name: bool = False) -> DataFrame:
+    """Distinct (artist, familiarity, hotness) as listed on tracks, with the artist's name if wanted."""
     return (
         songs.filter(non_empty("artist_id") & finite("familiarity") & finite("artist_hotness"))
-        .select("artist_id", "familiarity", "artist_hotness")
+        .select("artist_id", *["artist_name"] * with_name, "familiarity", "artist_hotness")
         .distinct()
     )
 
 
 def top_profiles(profiles: DataFrame, metric: str, other: str, n: int = 5) -> DataFrame:
-    """The ``n`` artist profiles with the largest ``metric``."""
-    top = ranked_top(profiles, [F.desc(metric), F.asc("artist_id"), F.asc(other)], n)
-    return top.select("rank", "artist_id", metric, other)
+    """The ``n`` artist profiles with the largest ``metric``; names stay if the profiles have them."""
+    name = [c for c in profiles.columns if c == "artist_name"]
+    top = ranked_top(profiles, [F.desc(metric), F.asc("artist_id"), F.asc(other), *map(F.asc, name)], n)
+    return top.select("rank", "artist_id", *name, metric, other)
 
 
 def popular_keys(songs: DataFrame, n: int = 5, min_confidence: float = 0.7) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -159,17 +161,17 @@ def training_table(linked: DataFrame, jams: DataFrame, plays: DataFrame) -> Data
     return out
 
 
-def lookup_features(queries: DataFrame, keyed_training: DataFrame) -> DataFrame:
+def lookup_features(queries: DataFrame, keyed_training: DataFrame, drop_words: Collection[str] = ()) -> DataFrame:
     """Per query, averaged features and downloads of the matching training rows.
 
     Training rows are averaged per lookup key first (one row per key), then
     joined to the queries; an unmatched query gets the default features and
-    a NULL label.
+    a NULL label.  ``drop_words`` must be those of the training rows' keys.
     """
     per_key = keyed_training.groupBy("key").agg(
         *[F.avg(c).alias(c) for c in FEATURES], F.avg("downloads").alias("label"), F.lit(True).alias("matched")
     )
-    q = queries.select("query_id", lookup_key(F.col("artist"), F.col("title")).alias("key"))
+    q = queries.select("query_id", lookup_key(F.col("artist"), F.col("title"), drop_words).alias("key"))
     joined = q.join(per_key, "key", "left")
     return joined.select(
         "query_id",

@@ -113,13 +113,37 @@ def read_corpus(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select("doc_id", (F.col("_offset") + F.col("_n")).cast("int").alias("line_no"), "line")
 
 
-def read_delimited_table(spark: SparkSession, path: str, name: str, sep: str = ";", header: bool = True) -> DataFrame:
+# Places, counted from 0, of the columns that raw exports hold among others.
+FLIGHT_EXPORT = {
+    "year": 0, "month": 2, "day": 3, "carrier": 8,
+    "origin_airport_id": 11, "origin_seq_id": 12, "origin_market_id": 13, "origin": 14, "origin_city": 15,
+    "origin_state": 16, "origin_fips": 17, "origin_state_name": 18, "origin_wac": 19,
+    "dest_airport_id": 20, "dest_seq_id": 21, "dest_market_id": 22, "dest": 23, "dest_city": 24,
+    "dest_state": 25, "dest_fips": 26, "dest_state_name": 27, "dest_wac": 28,
+    "crs_dep": 29, "dep_time": 30, "crs_arr": 40, "arr_time": 41, "arr_delay": 42, "cancelled": 47,
+    "crs_elapsed": 50, "actual_elapsed": 51,
+}
+SONG_EXPORT = {
+    "track_id": 0, "duration": 5, "loudness": 6, "tempo": 7, "key": 8, "key_confidence": 9, "artist_id": 16,
+    "artist_name": 17, "familiarity": 19, "artist_hotness": 20, "release": 22, "song_id": 23, "title": 24,
+    "song_hotness": 25,
+}
+JAM_EXPORT = {"jam_id": 0, "track_id": 1}
+
+
+def read_delimited_table(spark: SparkSession, path: str, name: str, sep: str = ";", header: bool = True, *,
+                         places: dict[str, int] | None = None, quoted: bool = True, line_breaks: bool = True) -> DataFrame:
     """A raw delimited export of table ``name`` with its declared types.
 
     Every field is read as text and converted with ``try_cast`` (through
     double for integers, so ``5.00`` parses), so a malformed value becomes
     NULL instead of failing the job; non-finite numbers become NULL too.
     Header lines repeated inside the files are dropped.
+
+    ``places`` says where in a line each column stands, for exports laid out
+    unlike the table; columns it lacks are NULL.  Without ``quoted``, a quote
+    is a character like others.  Files that are not quoted, or whose fields
+    hold no ``line_breaks``, are split among tasks; others are a task each.
     """
     from pyspark.sql import functions as F
     from pyspark.sql import types as T
@@ -127,22 +151,29 @@ def read_delimited_table(spark: SparkSession, path: str, name: str, sep: str = "
     from tidewater.sources.tables import SCHEMAS
 
     schema = SCHEMAS[name]
-    as_text = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
-    options = {**READ_OPTIONS, "mode": "PERMISSIVE", "header": str(header).lower(), "sep": sep}
+    places = places or {f.name: place for place, f in enumerate(schema.fields)}
+    held = {place: column for column, place in places.items()}
+    fields = [held.get(place, f"_{place}") for place in range(max(held) + 1)]
+    as_text = T.StructType([T.StructField(field, T.StringType(), True) for field in fields])
+    options = {**READ_OPTIONS, "mode": "PERMISSIVE", "header": str(header).lower(), "sep": sep,
+               "multiLine": str(quoted and line_breaks).lower()}
+    if not quoted:
+        options["quote"] = ""
     raw = spark.read.schema(as_text).options(**options).csv(path)
-    first = schema.fields[0].name
+    first = fields[0]
     raw = raw.filter(F.col(first).isNull() | (F.col(first) != F.lit(first)))
     cols = []
     for f in schema.fields:
-        c = F.col(f.name)
-        if isinstance(f.dataType, (T.IntegerType, T.LongType)):
+        if f.name not in places:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+        elif isinstance(f.dataType, (T.IntegerType, T.LongType)):
             d = F.expr(f"try_cast(`{f.name}` AS DOUBLE)")
             cols.append(F.when(d == F.floor(d), d).try_cast(f.dataType).alias(f.name))
         elif isinstance(f.dataType, T.DoubleType):
             d = F.expr(f"try_cast(`{f.name}` AS DOUBLE)")
             cols.append(F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d).alias(f.name))
         elif isinstance(f.dataType, T.StringType):
-            cols.append(c)
+            cols.append(F.col(f.name))
         else:
             cols.append(F.expr(f"try_cast(`{f.name}` AS {f.dataType.simpleString()})").alias(f.name))
     return raw.select(*cols)
