@@ -1,6 +1,7 @@
 """Operators that give each document or page a result of its own."""
 
 import math
+import re
 from collections import Counter
 
 import numpy as np
@@ -94,30 +95,34 @@ def test_fingerprints_of_odd_texts(spark, odd_texts):
 
 
 def _stupid_backoff(texts, fewest=3):
-    """Log scores by the definition, one character after the other."""
-    padded = ["   " + " ".join((t or "").lower().split()) for t in texts]
-    padded = ["".join(c if ord(c) < 65536 else "�" for c in p) for p in padded]
-    grams, contexts = Counter(), Counter()
-    for p in padded:
-        for i in range(3, len(p)):
-            for k in range(1, 5):
-                grams[p[i - k + 1 : i + 1]] += 1
-                contexts[k, p[i - k + 1 : i]] += 1
+    """Log scores by the definition, one word after the other."""
+    split = [re.findall(r"[一-鿿]|[^\W_一-鿿]+|[^\w\s]+", (t or "").lower()) for t in texts]
+    grams = Counter(tuple(w[i : i + k]) for w in split for k in (1, 2, 3) for i in range(len(w) - k + 1))
+    size = sum(map(len, split))
 
     def score(gram):
-        if len(gram) == 1 or grams[gram] >= fewest:
-            return math.log(grams[gram] / contexts[len(gram), gram[:-1]])
-        return math.log(0.4) + score(gram[1:])
+        if len(gram) == 1:
+            return math.log(grams[gram] / size)
+        return math.log(grams[gram] / grams[gram[:-1]]) if grams[gram] >= fewest else math.log(0.4) + score(gram[1:])
 
-    return [sum(score(p[i - 3 : i + 1]) for i in range(3, len(p))) for p in padded]
+    return [sum(score(tuple(w[max(0, i - 2) : i + 1])) for i in range(len(w))) for w in split]
 
 
 def test_language_model_scores_match_the_definition(spark, odd_texts):
-    for limit in (0, 10**6):  # joined by shuffles, and broadcast
-        values = lm_scoring.score_runs(lm_scoring.count_runs(odd_texts))
-        rows = lm_scoring.score_documents(odd_texts, values, small_table=limit).orderBy("doc_id").collect()
-        assert [r["log_score"] for r in rows] == pytest.approx(_stupid_backoff(ODD_TEXTS), rel=1e-9)
-        assert rows[0]["mean_log_score"] is None and rows[0]["n_runs"] == 0
+    texts = ODD_TEXTS + ["Same text, here... and same text there!", "one two three", "one two four", "one two three five"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for chars in (10**6, 10_000):  # in one part, and in several
+        rows = lm_scoring.score_documents(docs, part_chars=chars).orderBy("doc_id").collect()
+        assert [r["log_score"] for r in rows] == pytest.approx(_stupid_backoff(texts), rel=1e-9)
+        assert rows[0]["mean_log_score"] is None and rows[0]["n_words"] == 0
+
+
+def test_common_words_in_a_senseless_order_score_low(spark):
+    fluent = "the old man went down to the river and sat on a stone until the sun was gone".split()
+    shuffled = list(np.random.default_rng(1).permutation(fluent))
+    docs = spark.createDataFrame([(i, " ".join(fluent)) for i in range(20)] + [(20, " ".join(shuffled))], "doc_id long, text string")
+    scores = {r["doc_id"]: r["mean_log_score"] for r in lm_scoring.score_documents(docs).collect()}
+    assert scores[20] < scores[0] - 3
 
 
 @pytest.fixture(scope="module")
