@@ -43,6 +43,16 @@ def test_unidentified_documents_go_and_labels_are_filled_in(spark):
     assert kept == {1: "en", 2: "de", 4: "en"}
 
 
+def test_documents_in_an_unlearned_language_go(spark, sf001):
+    known = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", "lang")
+    letters = np.random.default_rng(0).choice(list("abcdefghijklmnopqrstuvwxyz     "), 2000)
+    finnish = ("Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan. Heille on annettu järki ja omatunto, "
+               "ja heidän on toimittava toisiaan kohtaan veljeyden hengessä.")
+    others = spark.createDataFrame([(-1, finnish, None), (-2, "".join(letters), None), (-3, "Все люди рождаются свободными", None)], known.schema)
+    kept = {r["doc_id"] for r in language_id.keep_identified(known.union(others)).select("doc_id").collect()}
+    assert not kept & {-1, -2, -3} and len(kept) >= 0.99 * known.count()
+
+
 # The pages below are made up for the tests.
 PAGE = """<!DOCTYPE html><html><head><title>T</title><script>var a = "<p>no</p>";</script></head><body class="with-sidebar">
 <header><a href="/">Site</a></header><nav><ul><li><a href="/a">Menu</a></ul></nav><div id="cookie-notice">We use cookies, do accept.</div>

@@ -43,13 +43,17 @@ _PART = 1 << 16  # letters of a text that are hashed at a time, so that long tex
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Weights of the fitted machines: one row of ``family_weights`` per family, one entry of ``pairs`` per language pair."""
+    """Weights of the fitted machines: one row of ``family_weights`` per family, one entry of ``pairs`` per language pair.
+
+    ``least_margin`` is what a text in a learned language reaches.
+    """
 
     families: tuple[str, ...]
     family_weights: np.ndarray
     members: dict[str, tuple[str, ...]]
     pairs: dict[tuple[str, str], np.ndarray]
     features: int
+    least_margin: float = 0.0
 
 
 @lru_cache(maxsize=1)
@@ -97,6 +101,25 @@ def _fit_machine(x: np.ndarray, positive: np.ndarray, penalty: float = 1e-4, ste
     return weights
 
 
+def _margin(machines: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """How far the machine that claims a text most puts it on its own side."""
+    return (vectors @ machines.T).max(-1)
+
+
+def _least_margin(x: np.ndarray, groups: np.ndarray, fewest: int = 20) -> float:
+    """Half the margin that 95% of the texts reach in machines that have not learned from them.
+
+    Texts in other languages lie near the boundary, as nothing speaks for either
+    side.  With fewer than ``fewest`` texts to judge by, or one group, it is 0.
+    """
+    out = np.arange(len(x)) % 5 == 4
+    names = sorted(set(groups[~out]))
+    if out.sum() < fewest or len(names) < 2:
+        return 0.0
+    machines = np.array([_fit_machine(x[~out], groups[~out] == name) for name in names])
+    return float(np.quantile(_margin(machines, np.hstack((x[out], np.ones((out.sum(), 1), np.float32)))), 0.05) / 2)
+
+
 def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "lang", *, sample_rows: int = 4000,
         features: int = 2048, families: dict[str, str] = FAMILIES) -> LanguageModel:
     """Fits the machines on about ``sample_rows`` labelled texts at most, spread evenly over the labels.
@@ -132,7 +155,7 @@ def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "lang", *,
         for a, b in combinations(members[name], 2):
             both = (langs == a) | (langs == b)
             pairs[a, b] = _fit_machine(x[both], langs[both] == a)
-    return LanguageModel(names, weights, members, pairs, features)
+    return LanguageModel(names, weights, members, pairs, features, _least_margin(x, family if len(names) > 1 else langs))
 
 
 def _sure(margin: float) -> float:
@@ -159,6 +182,21 @@ def predict(model: LanguageModel, text: str | None) -> tuple[str, float]:
     return lang, float(score * sure[lang])
 
 
+def is_known(model: LanguageModel, text: str | None) -> bool:
+    """Whether a text is like those that the model has learned from.
+
+    The family machines decide, or those of the language pairs if there is one
+    family.  A close relative of a learned language passes.
+    """
+    vector = letter_ngrams(text, model.features)
+    if vector is None or not model.families:
+        return False
+    machines = model.family_weights
+    if len(model.families) == 1:
+        machines = np.array([side * weights for weights in model.pairs.values() for side in (1, -1)])
+    return not len(machines) or bool(_margin(machines, np.append(vector, np.float32(1))) >= model.least_margin)
+
+
 def language_of(model: LanguageModel, text_col: str = "text") -> F.Column:
     """The predicted language and score of each text, as a struct column of ``lang`` and ``score``."""
     def scored(texts: pa.Array) -> pa.Array:
@@ -195,13 +233,19 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keep_identified(documents: DataFrame, min_score: float = 0.25) -> DataFrame:
     """The documents in a language that the labels name; a missing label is filled in.
 
-    Goes: what has no letters, and what scores below ``min_score``.  The
-    default is the score of a text that fits no family and no language better
-    than another.  If no document has a label, every document with letters stays.
+    Goes: what has no letters, what is unlike all labelled languages, and what
+    scores below ``min_score`` because it fits several of them.  If no document
+    has a label, every document with letters stays.
     """
     model = fit(documents)
     if not model.families:
         return documents.where(F.col("text").rlike(r"\p{L}"))
-    found = documents.withColumn("_guess", language_of(model))
-    found = found.where((F.col("_guess.lang") != UNDETERMINED) & (F.col("_guess.score") >= min_score))
-    return found.withColumn("lang", F.coalesce("lang", "_guess.lang")).drop("_guess")
+
+    def known_language(text: str | None) -> str | None:
+        lang, score = predict(model, text)
+        return lang if score >= min_score and is_known(model, text) else None
+
+    # One text at a time becomes a Python string, not the whole batch.
+    guess = F.arrow_udf(lambda texts: pa.array([known_language(text.as_py()) for text in texts], pa.string()), "string")
+    found = documents.withColumn("_guess", guess("text")).where("_guess is not null")
+    return found.withColumn("lang", F.coalesce("lang", "_guess")).drop("_guess")
