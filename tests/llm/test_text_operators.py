@@ -73,6 +73,13 @@ def test_main_text_without_semantic_elements():
     assert html_text.main_text(page) == "A paragraph with a good number of words in it.\n\nAnd another one that goes on for a while longer."
 
 
+def test_main_text_in_several_blocks_under_the_body():
+    one, two, three = (f"Paragraph {n} has a good number of words in it, and it goes on for a while." for n in ("one", "two", "three"))
+    page = (f"<body><div><a href=/>Home</a> <a href=/b>Blog</a></div><h1>Title</h1><div><p>{one}</p><p>{two}</p></div>"
+            f"<h2>Part</h2><div><p>{three}</p><p>{one}</p><p>{two}</p></div><div><a href=/c>More</a></div></body>")
+    assert html_text.main_text(page) == "\n\n".join(["Title", one, two, "Part", three, one, two])
+
+
 def test_main_text_of_odd_pages(spark):
     pages = ["", None, "plain words", "<p>cut off in a t", "<p>a<", "<div>" * 3000 + "deep" + "</div>" * 3000, "<script>never closed"]
     rows = html_text.extract_text(spark.createDataFrame([(p, 1) for p in pages], "html string, text int")).collect()

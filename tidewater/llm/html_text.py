@@ -154,8 +154,51 @@ def _prune(root: _Node) -> list[_Node]:
     return nodes
 
 
+def _blocks_of(body: _Node) -> list[_Node]:
+    """The elements right under the body; text and inline elements between two blocks make one more."""
+    blocks: list[_Node] = []
+    for part in body.parts:
+        if isinstance(part, _Node) and part.tag in _BLOCKS:
+            blocks.append(part)
+            continue
+        if not blocks or blocks[-1].tag:
+            blocks.append(_Node("", "", None))
+        blocks[-1].parts.append(part)
+        if isinstance(part, _Node):
+            part.parent = blocks[-1]
+    loose = [block for block in blocks if not block.tag]
+    for block in loose:
+        _measure(_in_order(block))
+        block.density = _composite_density(block, body)
+    return blocks
+
+
+def _dense_blocks(body: _Node, top: _Node, threshold: float) -> _Node:
+    """A body with ``top``, the other blocks under the body that reach the threshold, and the headings before them."""
+    path = {id(top)}
+    above = top
+    while above.parent and above is not body:
+        path.add(id(above))
+        above = above.parent
+    kept, wanted, headed = [], False, False
+    for block in reversed(_blocks_of(body)):
+        on_path = id(block) in path or any(id(part) in path for part in block.parts if not block.tag)
+        heading = re.fullmatch("h[1-6]", block.tag)
+        if on_path or block.chars and block.density >= threshold and not heading:
+            kept.append(top if on_path and block.tag else block)
+            wanted, headed = True, False
+        elif heading and wanted:
+            kept.append(block)
+            headed = True
+        elif headed and block.chars:
+            wanted = headed = False
+    found = _Node("body", "", None)
+    found.parts = kept[::-1]
+    return found
+
+
 def _article(root: _Node) -> _Node:
-    """The subtree of the article."""
+    """The subtree of the article, or a body with its blocks."""
     nodes = _prune(root)
     body = next((node for node in nodes if node.tag == "body"), root)
     for node in nodes:
@@ -171,7 +214,14 @@ def _article(root: _Node) -> _Node:
         if above.tag in ("article", "main") or above is not body and all(
                 child.density >= threshold or not child.chars or child.tag[0] == "h" for child in above.children()):
             top = above
-    return body if top.parent is None else top
+    if top is body or top.parent is None:
+        return body
+    above = top
+    while above is not body and above.parent:
+        if above.tag in ("article", "main"):
+            return top
+        above = above.parent
+    return _dense_blocks(body, top, threshold)
 
 
 def main_text(html: str | None) -> str:
