@@ -184,3 +184,9 @@ def test_cells_come_in_order_of_summed_distance():
     one, two = np.array([0.3, 0.1, 0.9]), np.array([0.2, 0.0])
     order = list(nearest.cells_by_distance(one, two))
     assert len(order) == 6 and [one[i] + two[j] for i, j in order] == sorted(a + b for a in one for b in two)
+
+
+def test_repeated_rows_do_not_hide_other_ids_with_the_same_vector(spark):
+    rows = [(1, [1.0, 2.0])] * 8 + [(2, [1.0, 2.0]), (3, [1.0, 2.0]), (4, [2.0, -1.0])]
+    found = nearest.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 1, k=2).collect()
+    assert sorted(r["vec_id"] for r in found) == [2, 3]

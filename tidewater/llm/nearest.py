@@ -108,7 +108,7 @@ def nearest(vectors: DataFrame, is_query: F.Column, id_col: str = "vec_id", vect
 
     # Of equal vectors, only the k + 1 smallest ids can be among the k nearest of any row.
     smallest = Window.partitionBy("vector").orderBy("id")
-    entry = rows.select("id", "vector").withColumn("n", F.row_number().over(smallest)).where(F.col("n") <= k + 1).drop("n")
+    entry = rows.select("id", "vector").distinct().withColumn("n", F.row_number().over(smallest)).where(F.col("n") <= k + 1).drop("n")
     entry.withColumn("cell", cell_of("vector")).write.parquet(f"{folder}/entries")
     entry = spark.read.schema("id long, vector array<double>, cell int").parquet(f"{folder}/entries")
     # At most most_centroids squared cells.
