@@ -86,9 +86,9 @@ def _bit_map(keys: DataFrame) -> np.ndarray:
     """The bit map of a table of keys, put together by Spark; its size doesn't depend on their number."""
     place = F.shiftrightunsigned("key", 70 - _BITS).alias("place")
     bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - _BITS}) & 63 as int))").alias("bit")
-    found = keys.select(place, bit).groupBy("place").agg(F.bit_or("bit").alias("bit")).toPandas()
+    found = keys.select(place, bit).groupBy("place").agg(F.bit_or("bit").alias("bit")).toArrow()
     bits = np.zeros(1 << _BITS - 6, np.uint64)
-    bits[found["place"].to_numpy()] = found["bit"].to_numpy(np.int64).view(np.uint64)
+    bits[found["place"].to_numpy()] = found["bit"].to_numpy().view(np.uint64)
     return bits
 
 
