@@ -27,13 +27,13 @@ from tidewater.llm.tables import read
 from tidewater.session import run_folder
 
 _BITS = 26  # of a key; 2 to this power is the size of a bit map
-_BATCH_BYTES, _HELD = 2_000_000, 6_000_000
+_BATCH_BYTES, _HELD, _ROWS = 2_000_000, 2_000_000, 200_000
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _KINDS = np.zeros(256, np.uint8)  # of bytes: 0 in a word, 1 between words, 2 between pieces of text
 _KINDS[[0x20, 0x09]] = 1
 _KINDS[list(b".,;:!?\n\x0b\x0c\r")] = 2
 _COUNTS = "size int, key long, n long"
-_NAMES = "key long, lang string, phrase string, language long, parts array<struct<cut:int,side:int,size:int,key:long>>"
+_NAMES = "key long, size int, lang string, language long, phrase string, left1 long, right1 long, left2 long, right2 long"
 
 
 @lru_cache(maxsize=2)
@@ -124,10 +124,11 @@ def _counts(texts: DataFrame, proposed: list[np.ndarray] | None, before: list[np
     def summed(sizes: list[list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
         for size, held in enumerate(sizes):
             keys, times = np.unique(np.concatenate(held), return_counts=True) if held else ((), ())
-            if len(keys):
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), size, np.int32)), pa.array(keys.view(np.int64)),
-                                                  pa.array(times.astype(np.int64))], ["size", "key", "n"])
             held.clear()
+            for start in range(0, len(keys), _ROWS):
+                part = keys[start : start + _ROWS].view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(part), size, np.int32)), pa.array(part),
+                                                  pa.array(times[start : start + _ROWS].astype(np.int64))], ["size", "key", "n"])
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         proposed, before = sent.value
@@ -149,31 +150,31 @@ def _counts(texts: DataFrame, proposed: list[np.ndarray] | None, before: list[np
 
 
 def _named(texts: DataFrame, frequent: list[np.ndarray]) -> DataFrame:
-    """The wording of the phrases whose keys ``frequent`` holds, and the keys of the parts at each place to cut them."""
+    """The wording of the phrases whose keys ``frequent`` holds, and the keys of their parts when cut after one word or two."""
     sent = texts.sparkSession.sparkContext.broadcast(frequent)
+    names = [field.split()[0] for field in _NAMES.split(", ")]
+
+    def rows(scan: _Scan, size: int, at: np.ndarray) -> pa.RecordBatch:
+        words, pairs, _ = keys = [keys.view(np.int64) for keys in scan.keys]
+        phrases = [b" ".join([scan.data[scan.starts[j] : scan.ends[j]] for j in range(i, i + size)]).decode("utf-8", "replace") for i in at.tolist()]
+        second = [pairs[at], words[at + 2]] if size == 3 else [np.zeros(len(at), np.int64)] * 2
+        text = scan.text[at]
+        columns = [keys[size - 1][at], np.full(len(at), size, np.int32), [scan.langs[i] for i in text.tolist()], scan.languages[text].view(np.int64),
+                   phrases, words[at], (words if size == 2 else pairs)[at + 1], *second]
+        return pa.RecordBatch.from_arrays([pa.array(column) for column in columns], names)
 
     def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.empty(0, np.uint64)
         for scan in _scans(batches):
-            rows = []
             for size in (2, 3):
                 places = np.flatnonzero(scan.valid[size - 2] & _holds(sent.value[size - 2], scan.keys[size - 1]))
                 keys, first = np.unique(scan.keys[size - 1][places], return_index=True)
                 new = ~np.isin(keys, seen, assume_unique=True)
                 seen = np.union1d(seen, keys[new]) if len(seen) < _HELD else keys[new]
-                signed = [keys.view(np.int64) for keys in scan.keys]
-                for i in places[first[new]].tolist():
-                    words = [scan.data[scan.starts[j] : scan.ends[j]] for j in range(i, i + size)]
-                    parts = [{"cut": cut, "side": side, "size": length, "key": int(signed[length - 1][start])} for cut in range(1, size)
-                             for side, length, start in ((0, cut, i), (1, size - cut, i + cut))]
-                    text = scan.text[i]
-                    rows.append((int(signed[size - 1][i]), scan.langs[text], b" ".join(words).decode("utf-8", "replace"),
-                                 int(scan.languages[text].view(np.int64)), parts))
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)], names)
-
-    part = pa.struct([("cut", pa.int32()), ("side", pa.int32()), ("size", pa.int32()), ("key", pa.int64())])
-    kinds, names = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.list_(part)], [f.split()[0] for f in _NAMES.split(", ")]
+                places = places[first[new]]
+                for start in range(0, len(places), _ROWS // 10):
+                    yield rows(scan, size, places[start : start + _ROWS // 10])
+
     return texts.mapInArrow(named, _NAMES).groupBy("key").agg(*[F.any_value(name).alias(name) for name in names[1:]])
 
 
@@ -222,13 +223,14 @@ def collocations(documents: DataFrame, text_col: str = "text", lang_col: str = "
     """
     counts, names = frequent_phrases(documents, text_col, lang_col, min_count=min_count, **options)
     phrases = names.join(counts.where("size > 1").select("key", F.col("n").alias("a")), "key")
-    parts = phrases.select("key", "a", F.explode("parts").alias("part")).select("key", "a", "part.cut", "part.side", "part.size", F.col("part.key").alias("of"))
-    known = parts.join(counts.where("size > 0").select(F.col("key").alias("of"), "size", "n"), ["of", "size"])
-    cuts = known.groupBy("key", "a", "cut").agg(F.max(F.when(F.col("side") == 0, F.col("n"))).alias("l"), F.max(F.when(F.col("side") == 1, F.col("n"))).alias("r"))
-    cuts = cuts.withColumn("score", _score(F.col("a"), F.col("l"), F.col("r")))
-    best = cuts.groupBy("key").agg(F.min(F.struct("score", "cut", "l", "r")).alias("best"))
-    longer = parts.where("size = 2").groupBy(F.col("of").alias("key")).agg(F.max("a").alias("longer"))
-    kept = phrases.join(longer, "key", "left").where("longer is null or 100 * longer < 50 * a").join(best, "key")
+    cuts = [F.struct(F.lit(cut).alias("cut"), F.lit(side).alias("side"), F.col(f"{side}{cut}").alias("of")) for cut in (1, 2) for side in ("left", "right")]
+    parts = phrases.select("key", "size", "a", F.explode(F.slice(F.array(*cuts), 1, 2 * F.col("size") - 2)).alias("part")).select("key", "size", "a", "part.*")
+    known = parts.join(counts.where("size > 0").select(F.col("key").alias("of"), "n"), "of")
+    sides = known.groupBy("key", "a", "cut").agg(*[F.max(F.when(F.col("side") == side, F.col("n"))).alias(side[0]) for side in ("left", "right")])
+    scored = sides.withColumn("score", _score(F.col("a"), F.col("l"), F.col("r")))
+    best = scored.groupBy("key").agg(F.min(F.struct("score", "cut", "l", "r")).alias("best"))
+    longer = parts.where("size = 3").groupBy(F.col("of").alias("key")).agg(F.max("a").alias("longer"))
+    kept = phrases.join(longer, "key", "left").where("size = 3 or longer is null or 100 * longer < 50 * a").join(best, "key")
     order = Window.partitionBy("lang").orderBy(F.desc("best.score"), F.desc("a"), F.asc("phrase"))
     ranked = kept.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     totals = counts.where("size = 0").select(F.col("key").alias("language"), "n")
