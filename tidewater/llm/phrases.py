@@ -78,17 +78,21 @@ def hash_text(text: str) -> int:
 
 
 def _holds(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Which of ``keys`` a bit map holds."""
-    return (bits[keys >> np.uint64(70 - _BITS)] >> ((keys >> np.uint64(64 - _BITS)) & np.uint64(63))) & np.uint64(1) == 1
+    """Which of ``keys`` a bit map holds: those for which both bits are set."""
+    held = np.ones(len(keys), bool)
+    for skipped in (0, _BITS):
+        place = (keys << np.uint64(skipped)) >> np.uint64(64 - _BITS)
+        held &= (bits[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
+    return held
 
 
 def _bit_map(keys: DataFrame) -> np.ndarray:
     """The bit map of a table of keys, put together by Spark; its size doesn't depend on their number."""
-    place = F.shiftrightunsigned("key", 70 - _BITS).alias("place")
-    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - _BITS}) & 63 as int))").alias("bit")
-    found = keys.select(place, bit).groupBy("place").agg(F.bit_or("bit").alias("bit")).toArrow()
+    places = [F.shiftrightunsigned(F.shiftleft("key", skipped), 64 - _BITS) for skipped in (0, _BITS)]
+    places = keys.select(F.explode(F.array(*places)).alias("place"))
+    found = places.groupBy((F.shiftright("place", 6)).alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(place & 63 as int)))").alias("bits")).toArrow()
     bits = np.zeros(1 << _BITS - 6, np.uint64)
-    bits[found["place"].to_numpy()] = found["bit"].to_numpy().view(np.uint64)
+    bits[found["word"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
     return bits
 
 
@@ -200,9 +204,15 @@ def frequent_phrases(documents: DataFrame, text_col: str = "text", lang_col: str
         if all(np.array_equal(now, then) for now, then in zip(wider, proposed)):
             break
         proposed, before = wider, proposed
-    names = _named(texts, [frequent[1], _bit_map(counts.where("size = 3"))])
-    names.write.parquet(f"{folder}/names")
-    return counts, spark.read.schema(_NAMES).parquet(f"{folder}/names")
+    unnamed, found = counts.where("size > 1").select("size", "key"), []
+    for share in (64, 8, 1):  # most phrases are named by few documents, so that few are named again and again
+        chosen = texts.where(F.pmod(F.xxhash64("text"), F.lit(share)) == 0)
+        bits = [_bit_map(unnamed.where(F.col("size") == size)) for size in (2, 3)]
+        found.append(f"{folder}/names-{share}")
+        _named(chosen, bits).join(unnamed.select("key"), "key", "left_semi").write.parquet(found[-1])
+        names = spark.read.schema(_NAMES).parquet(*found)
+        unnamed = counts.where("size > 1").select("size", "key").join(names.select("key"), "key", "left_anti")
+    return counts, names
 
 
 def _score(whole: Column, left: Column, right: Column) -> Column:
@@ -231,8 +241,11 @@ def collocations(documents: DataFrame, text_col: str = "text", lang_col: str = "
     best = scored.groupBy("key").agg(F.min(F.struct("score", "cut", "l", "r")).alias("best"))
     longer = parts.where("size = 3").groupBy(F.col("of").alias("key")).agg(F.max("a").alias("longer"))
     kept = phrases.join(longer, "key", "left").where("size = 3 or longer is null or 100 * longer < 50 * a").join(best, "key")
-    order = Window.partitionBy("lang").orderBy(F.desc("best.score"), F.desc("a"), F.asc("phrase"))
-    ranked = kept.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    order = [F.desc("best.score"), F.desc("a"), F.asc("phrase")]
+    # Ranking parts of a language first leaves the last step a number of rows that doesn't grow.
+    kept = kept.withColumn("part", F.pmod("key", F.lit(32)))
+    kept = kept.withColumn("rank", F.row_number().over(Window.partitionBy("lang", "part").orderBy(*order))).where(F.col("rank") <= top)
+    ranked = kept.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= top)
     totals = counts.where("size = 0").select(F.col("key").alias("language"), "n")
     return ranked.join(totals, "language").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "best.l", "best.r", "n",
                                                   F.col("best.score").cast("long").alias("score"))
