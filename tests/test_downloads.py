@@ -121,3 +121,24 @@ def test_sales_link_report(spark, odd):
     rows = read_table(spark, odd, "downloads")
     assert sum(report.values()) == rows.count()
     assert report["linked"] + report["unlinked"] == ops.clean_downloads(rows).count()
+
+
+def test_comparison_keeps_the_best_model(spark, sf001, tmp_path):
+    rows = {r.model: r for r in jobs.compare_download_models(spark, sf001, str(tmp_path)).collect()}
+    assert list(rows) == ["mean", "linear", "random_forest", "boosted"]
+    train, test = spark.read.parquet(f"{tmp_path}/train"), spark.read.parquet(f"{tmp_path}/test")
+    labels = np.array([r.label for r in test.collect()])
+    assert {r.n for r in rows.values()} == {len(labels)}
+    assert np.isclose(rows["mean"].rmse, np.sqrt(np.mean((labels - train.agg(F.avg("label")).first()[0]) ** 2)))
+    (best,) = [r for r in rows.values() if r.chosen]
+    assert best.rmse == min(r.rmse for name, r in rows.items() if name != "mean")
+    scored = PipelineModel.load(f"{tmp_path}/best").transform(test).collect()
+    assert np.isclose(best.rmse, np.sqrt(np.mean([(r.label - r.prediction) ** 2 for r in scored])))
+
+
+def test_comparison_without_test_rows_chooses_nothing(spark):
+    train = spark.createDataFrame([(1.0, 2.0), (2.0, 4.0), (3.0, 6.5)], "price double, label double")
+    rows, best = models.compare(train, train.limit(0), {"linear": models.linear(["price"])})
+    assert rows == [("mean", 0, None, False), ("linear", 0, None, False)] and best is None
+    rows, _ = models.compare(train, train, {"one": models.linear(["price"]), "two": models.linear(["price"])})
+    assert [row[3] for row in rows] == [False, True, False]

@@ -62,6 +62,7 @@ CASES = [
     (flights.carrier_on_time_share, flights.CARRIER_ON_TIME_SHARE_SQL),
     (flights.airport_delay_trend, flights.AIRPORT_DELAY_TREND_SQL),
     (clustering.genre_neighbours, clustering.GENRE_NEIGHBOURS_SQL),
+    (clustering.trendsetter_communities, clustering.TRENDSETTER_COMMUNITIES_SQL),
 ]
 
 

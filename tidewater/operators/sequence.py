@@ -65,3 +65,13 @@ def with_running_max_before(df: DataFrame, order_cols: list[str], value_col: str
     start = F.lit(str(initial) if isinstance(initial, datetime) else initial)
     best = F.greatest(F.col("_local"), F.col("_carry"), start.cast(df.schema[value_col].dataType))
     return joined.withColumn(out_col, best).drop("_part", "_local", "_carry")
+
+
+def numbered(df: DataFrame, column: str, number_col: str = "number") -> DataFrame:
+    """The distinct values of ``column``, numbered from 0 in ascending order without gaps."""
+    parts = range_sorted(df.select(column).distinct(), [column])
+    sizes = parts.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
+    place = F.row_number().over(Window.partitionBy("_part").orderBy(column)) - 1
+    return parts.withColumn(number_col, place).join(F.broadcast(offsets), "_part").select(column, (F.col("_offset") + F.col(number_col)).alias(number_col))

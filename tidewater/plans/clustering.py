@@ -126,6 +126,17 @@ def genre_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.genre_neighbours(artist_commonality(spark, tables_dir))
 
 
+def trendsetter_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All artists grouped around the thirty trendsetters by the genre tags they share."""
+    terms = graph.term_edges(read_table(spark, tables_dir, "artist_terms"))
+    return graph.trendsetter_communities(terms, trendsetters(spark, tables_dir))
+
+
+def artist_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How influential each artist is: more so when influential artists list it as similar."""
+    return graph.artist_influence(graph.similar_edges(read_table(spark, tables_dir, "similar_artists")))
+
+
 # Reference SQL (DuckDB) over ``songs``, ``similar_artists`` and ``artist_terms``.
 _F = "({c} IS NOT NULL AND NOT isnan({c}) AND NOT isinf({c}))"
 _CLEAN = (
@@ -170,6 +181,15 @@ GENRE_NEIGHBOURS_SQL = (
     "(PARTITION BY artist_a ORDER BY shared DESC, artist_b) AS rn FROM c) "
     "SELECT artist_a AS artist_id, rn::INTEGER AS neighbour_rank, artist_b AS neighbour_id, shared FROM r WHERE rn <= 10"
 )
+TRENDSETTER_COMMUNITIES_SQL = (
+    f"WITH lead AS ({TRENDSETTERS_SQL}), c AS ({ARTIST_COMMONALITY_SQL}), best AS (SELECT artist_a, artist_b, shared, row_number() OVER "
+    "(PARTITION BY artist_a ORDER BY shared DESC, rank) AS rn FROM c JOIN lead ON artist_b = artist_id), "
+    "everyone AS (SELECT trim(artist_id) AS artist_id FROM artist_terms WHERE trim(artist_id) <> 'artist_id' AND length(trim(artist_id)) > 0 "
+    "AND length(trim(term)) > 0 UNION SELECT artist_id FROM lead) "
+    "SELECT e.artist_id, coalesce(lead.artist_id, artist_b) AS trendsetter_id, "
+    "CASE WHEN lead.artist_id IS NULL THEN coalesce(shared, 0) END::BIGINT AS shared FROM everyone e "
+    "LEFT JOIN lead USING (artist_id) LEFT JOIN best ON artist_a = e.artist_id AND rn = 1"
+)
 ADJACENT_GAPS_SQL = (
     f"WITH {_CLEAN} SELECT track_id, loudness AS value, lag(loudness) OVER w AS prev_value, "
     "loudness - lag(loudness) OVER w AS gap FROM clean WINDOW w AS (ORDER BY loudness, track_id)"

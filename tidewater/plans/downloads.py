@@ -135,6 +135,22 @@ def train_boosted_downloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.predictions(model, test)
 
 
+def compare_download_models(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Hold-out errors of the three models on one split; the best is saved as ``best`` in ``folder``.
+
+    ``PipelineModel.load`` reads it back for predictions.  The split is stored,
+    so that all models learn from and are measured on the same rows.
+    """
+    folder = folder or run_folder(spark, "download_models")
+    for name, frame in zip(("train", "test"), _split_frames(spark, tables_dir)):
+        frame.select(*models.ID_COLUMNS, *ops.FEATURES, "label").write.parquet(f"{folder}/{name}")
+    candidates = {"linear": models.linear(), "random_forest": models.random_forest(**FOREST_PARAMS), "boosted": models.boosted_trees(**GBT_PARAMS)}
+    rows, best = models.compare(spark.read.parquet(f"{folder}/train"), spark.read.parquet(f"{folder}/test"), candidates)
+    if best:
+        best.write().save(f"{folder}/best")
+    return spark.createDataFrame(rows, "model string, n long, rmse double, chosen boolean")
+
+
 def predict_downloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole prediction job: train the boosted model, score every query, store it.
 

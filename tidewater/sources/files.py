@@ -128,7 +128,9 @@ SONG_EXPORT = {
     "artist_name": 17, "familiarity": 19, "artist_hotness": 20, "release": 22, "song_id": 23, "title": 24,
     "song_hotness": 25,
 }
+DOWNLOAD_EXPORT = {"artist": 0, "title": 1, "price": 2, "downloads": 3, "confidence": 4}
 JAM_EXPORT = {"jam_id": 0, "track_id": 1}
+PLAY_EXPORT = {"user_id": 0, "song_id": 1, "plays": 2}
 
 
 def read_delimited_table(spark: SparkSession, path: str, name: str, sep: str = ";", header: bool = True, *,
