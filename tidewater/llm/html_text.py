@@ -10,6 +10,7 @@ to belong to the article too.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from html import unescape
 from math import e, log
 
@@ -20,8 +21,7 @@ from pyspark.sql import functions as F
 from tidewater.llm.tables import read
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)|([^<]+|<)""", re.S)
-_NAMED = re.compile(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
 
 #: Elements whose content is markup to be skipped up to the end tag.
 _RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "svg"}
@@ -38,7 +38,7 @@ _ENDS = {
     "td": ({"td", "th"}, {"table"}), "th": ({"td", "th"}, {"table"}), "tr": ({"tr"}, {"table"}),
     "option": ({"option"}, {"select"}), "body": ({"head"}, set()),
 }
-#: Elements and words in their class, id or role that mark what is not the article.
+#: Elements, and last words of a class, id or role of a container, that mark what is not the article.
 _ASIDE = {"aside", "button", "dialog", "footer", "form", "head", "menu", "nav", "select"}
 _ASIDE_NAMES = {
     "ad", "ads", "advert", "advertisement", "alert", "banner", "breadcrumb", "breadcrumbs", "complementary", "consent",
@@ -46,18 +46,21 @@ _ASIDE_NAMES = {
     "popup", "promo", "related", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
 _COMMENT_NAMES = {"comment", "comments", "disqus", "replies", "respond"}
+_CONTAINERS = {"details", "div", "dl", "fieldset", "figure", "header", "li", "ol", "section", "span", "table", "td", "tr", "ul"}
 
 
 class _Node:
-    __slots__ = ("tag", "names", "hidden", "parent", "parts", "chars", "link_chars", "tags", "link_tags", "density")
+    __slots__ = ("tag", "names", "hidden", "parent", "parts", "chars", "link_chars", "tags", "link_tags", "density", "wraps")
 
     def __init__(self, tag: str, attributes: str, parent: _Node | None):
         self.tag, self.parent, self.parts = tag, parent, []
-        found = " ".join(_NAMED.findall(attributes)) if attributes else ""
-        self.names = set(re.split(r"[^a-z0-9]+", found.lower())) if found else set()
-        self.hidden = bool(attributes) and bool(_HIDDEN.search(attributes))
+        given = {name.lower(): value.strip("\"'").lower() for name, value in _ATTRIBUTE.findall(attributes)} if attributes else {}
+        named = f"{given.get('class', '')} {given.get('id', '')} {given.get('role', '')}".split() if tag in _CONTAINERS else []
+        # "left-sidebar" is a sidebar, but "sidebar-page" is a page and "ad-hoc" no advert.
+        self.names = {re.split("[^a-z0-9]+", name.rstrip("0123456789-_"))[-1] for name in named if not name.startswith(("has-", "no-", "with-"))}
+        self.hidden = "hidden" in given or given.get("aria-hidden") == "true" or "display:none" in given.get("style", "").replace(" ", "")
         self.chars = self.link_chars = self.tags = self.link_tags = 0
-        self.density = 0.0
+        self.density, self.wraps = 0.0, False  # whether the element holds an article
 
     def children(self) -> list[_Node]:
         return [part for part in self.parts if isinstance(part, _Node)]
@@ -65,14 +68,23 @@ class _Node:
 
 def _parse(html: str) -> _Node:
     """The element tree; tags that are not closed end where a browser would end them."""
-    root = node = _Node("html", "", None)
+    root = _Node("html", "", None)
+    path, opened = [root], defaultdict(list)  # the open elements, and the depths of those with each tag
     end_of_raw = 0
+
+    def close(depth: int) -> None:
+        while len(path) > depth:
+            opened[path.pop().tag].pop()
+
+    def deepest(tags: set[str]) -> int:
+        return max((opened[tag][-1] for tag in tags if opened[tag]), default=0)
+
     for match in _TOKEN.finditer(html):
         if match.start() < end_of_raw:
             continue
         closing, tag, attributes, text = match.groups()
         if text:
-            node.parts.append(unescape(text))
+            path[-1].parts.append(unescape(text))
         elif tag and not closing:
             tag = tag.lower()
             if tag in _RAW:
@@ -80,21 +92,15 @@ def _parse(html: str) -> _Node:
                 end_of_raw = end.end() if end else len(html)
                 continue
             ends, between = _ENDS.get(tag, ((), ()))
-            above = node
-            while ends and above.parent and above.tag not in between:
-                if above.tag in ends:
-                    node = above.parent
-                above = above.parent
-            new = _Node(tag, attributes, node)
-            node.parts.append(new)
+            while ends and (depth := deepest(ends)) > deepest(between):
+                close(depth)
+            new = _Node(tag, attributes, path[-1])
+            path[-1].parts.append(new)
             if tag not in _VOID and not attributes.endswith("/"):
-                node = new
-        elif tag:
-            above = node
-            while above.parent and above.tag != tag.lower():
-                above = above.parent
-            if above.parent:
-                node = above.parent
+                opened[tag].append(len(path))
+                path.append(new)
+        elif tag and opened[tag.lower()]:
+            close(opened[tag.lower()][-1])
     return root
 
 
@@ -139,14 +145,17 @@ def _is_aside(node: _Node, everything: int) -> bool:
         while above and above.tag not in ("article", "main"):
             above = above.parent
         return above is None
-    # A wrapper of most of the page may be named after a part of it.
-    return node.tag not in ("article", "main", "body", "html") and bool(node.names & _ASIDE_NAMES) and node.chars <= everything / 2
+    # A wrapper of the whole page may be named after a part of it.
+    return bool(node.names & _ASIDE_NAMES) and not node.wraps and node.chars <= everything * 0.9
 
 
 def _prune(root: _Node) -> list[_Node]:
     nodes = _in_order(root)
     _measure(nodes)
     everything = root.chars
+    for node in reversed(nodes):
+        if node.parent and (node.wraps or node.tag in ("article", "main") and node.chars):
+            node.parent.wraps = True
     for node in nodes:
         node.parts = [part for part in node.parts if isinstance(part, str) or not _is_aside(part, everything)]
     nodes = _in_order(root)
