@@ -102,35 +102,39 @@ def _bits(values: list) -> tuple[list[int], int]:
 
 def _pack(rows: pd.DataFrame, capacity: int, task: int) -> pd.DataFrame:
     pieces = []
-    for number, source, cluster, text in zip(rows["doc_id"], rows["source"], rows["cluster"], rows["text"]):
+    for number, named, source, cluster, text in zip(rows["doc_id"], rows["named"], rows["source"], rows["cluster"], rows["text"]):
         text = text or ""
         cluster = cluster or xxhash.xxh3_128_hexdigest(" ".join(text.lower().split()).encode("utf-8", "surrogatepass"))
-        pieces += [(length, number, k, source, cluster, part) for k, (length, part) in enumerate(_pieces(text, capacity))]
+        pieces += [(length, number, k, source, cluster, part, named) for k, (length, part) in enumerate(_pieces(text, capacity))]
     pieces.sort(key=lambda p: (-p[0], p[1], p[2], p[4]))
     sources, width = _bits([p[3] for p in pieces])
     clusters, _ = _bits([p[4] for p in pieces])
     bins, filled, out = Bins(capacity), Counter(), []
-    for (length, number, k, source, _, part), one, two in zip(pieces, sources, clusters):
+    for (length, number, k, source, _, part, named), one, two in zip(pieces, sources, clusters):
         home = bins.place(length, one | two << width)
-        out.append(((task << 32) + home, filled[home], number, k, length, source, part))
+        out.append(((task << 32) + home, filled[home], number, k, length, source, part, named))
         filled[home] += 1
-    return pd.DataFrame(out, columns=[c.split()[0] for c in _COLUMNS.split(", ")])
+    return pd.DataFrame(out, columns=[*(c.split()[0] for c in _COLUMNS.split(", ")), "named"])
 
 
 def pack(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-         cluster_col: str | None = None, *, capacity: int = 2048, task_rows: int = 8000) -> DataFrame:
+         cluster_col: str | None = None, *, capacity: int = 2048, task_rows: int = 8000, task_chars: int = 64_000_000) -> DataFrame:
     """Sequences of at most ``capacity`` tokens: a row for each text in them.
 
     Tokens are words and an end mark for each document.  A longer document is
     cut between words into pieces, which joined again are its text.  Without
     ``cluster_col``, texts that differ only in case and white space are
     duplicates.  A missing source is a source like others; a null or empty text
-    takes the room of its end mark; repeated rows are packed as often as they occur.
+    takes the room of its end mark; repeated rows are packed as often as they occur,
+    and rows without an id like others.
     """
     cluster = F.col(cluster_col).cast("string") if cluster_col else F.lit(None).cast("string")
-    rows = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(source_col).cast("string").alias("source"),
+    number = F.col(id_col).cast("long")
+    # A missing id travels as 0 beside a mark: pandas would turn all ids of its task into floating-point numbers.
+    rows = documents.select(F.coalesce(number, F.lit(0)).alias("doc_id"), number.isNotNull().alias("named"), F.col(source_col).cast("string").alias("source"),
                             cluster.alias("cluster"), F.col(text_col).alias("text"))
-    tasks = max(1, -(-documents.count() // task_rows))
+    count, chars = rows.agg(F.count("*"), F.sum(F.char_length("text"))).first()
+    tasks = max(1, -(-count // task_rows), -(-(chars or 0) // task_chars))
 
     def packed(batches):
         held = list(batches)
@@ -139,7 +143,8 @@ def pack(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", s
             for start in range(0, len(done), 500):  # so that the texts are not held twice on their way out
                 yield done.iloc[start : start + 500]
 
-    return rows.repartition(tasks, F.xxhash64("doc_id")).mapInPandas(packed, _COLUMNS)
+    placed = rows.repartition(tasks, F.when(F.col("named"), F.xxhash64("doc_id")).otherwise(F.xxhash64("text"))).mapInPandas(packed, _COLUMNS + ", named boolean")
+    return placed.withColumn("doc_id", F.when(F.col("named"), F.col("doc_id"))).drop("named")
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
