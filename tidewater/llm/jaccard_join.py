@@ -237,8 +237,19 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def one_of_each_class(documents: DataFrame) -> DataFrame:
     """The documents without near duplicates: the smallest id of each class stays, once.
 
-    Rows without an id can't be compared; they all stay.
+    Different texts under one id are different documents: the first of them, by
+    hash, stands for the id, the others come after all ids.  Rows without an id
+    can't be compared; they all stay.
     """
-    similar = similar_documents(documents).where("class_id = doc_id").select("doc_id").distinct()
-    kept = documents.dropDuplicates(["doc_id"]).join(similar, "doc_id", "left_semi").select(*documents.columns)
+    digest = F.xxhash64("text")
+    path = f"{run_folder(documents.sparkSession, 'repeated-ids')}/ids"
+    shared = documents.where("doc_id is not null").groupBy("doc_id").agg(F.min(digest).alias("_first"), F.max(digest).alias("_last"))
+    shared.where("_first <> _last").select("doc_id", "_first").coalesce(1).write.parquet(path)
+    # From a file, Spark knows that these ids are few and joins them without moving the texts.
+    shared = documents.sparkSession.read.schema("doc_id long, _first long").parquet(path)
+    other = F.lit(1 << 62) + F.shiftrightunsigned(digest, 2)
+    keyed = documents.where("doc_id is not null").join(shared, "doc_id", "left")
+    keyed = keyed.withColumn("_key", F.when(F.col("_first") != digest, other).otherwise(F.col("doc_id").cast("long")))
+    similar = similar_documents(keyed, "_key").where("class_id = _key").select("_key").distinct()
+    kept = keyed.dropDuplicates(["_key"]).join(similar, "_key", "left_semi").select(*documents.columns)
     return kept.unionByName(documents.where("doc_id is null"))
