@@ -106,18 +106,21 @@ def _margin(machines: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     return (vectors @ machines.T).max(-1)
 
 
-def _least_margin(x: np.ndarray, groups: np.ndarray, fewest: int = 20) -> float:
+def _least_margin(x: np.ndarray, groups: np.ndarray, enough: int = 200) -> float:
     """Half the margin that 95% of the texts reach in machines that have not learned from them.
 
     Texts in other languages lie near the boundary, as nothing speaks for either
-    side.  With fewer than ``fewest`` texts to judge by, or one group, it is 0.
+    side.  Fifths of the texts are judged by machines fitted on the others, until
+    ``enough`` texts are.  With one group there is nothing to tell apart, and it is 0.
     """
-    out = np.arange(len(x)) % 5 == 4
-    names = sorted(set(groups[~out]))
-    if out.sum() < fewest or len(names) < 2:
-        return 0.0
-    machines = np.array([_fit_machine(x[~out], groups[~out] == name) for name in names])
-    return float(np.quantile(_margin(machines, np.hstack((x[out], np.ones((out.sum(), 1), np.float32)))), 0.05) / 2)
+    margins = np.empty(0)
+    for fifth in range(5):
+        out = np.arange(len(x)) % 5 == fifth
+        names = sorted(set(groups[~out]))
+        if out.any() and len(names) > 1 and len(margins) < enough:
+            machines = np.array([_fit_machine(x[~out], groups[~out] == name) for name in names])
+            margins = np.append(margins, _margin(machines, np.hstack((x[out], np.ones((out.sum(), 1), np.float32)))))
+    return max(float(np.quantile(margins, 0.05) / 2), 0.0) if len(margins) else 0.0
 
 
 def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "lang", *, sample_rows: int = 4000,
