@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -22,7 +23,9 @@ from tidewater.llm.tables import read
 
 #: How the vocabulary's encoder splits a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_SCHEMA = "id long, section int, start int, end int, n_tokens long"
+#: Runs of blanks so long that the encoder's own pattern would overflow its stack.
+_LONG_RUN = re.compile(r"(?<=\S)[^\S\x1c-\x1f]{10000,}|^[^\S\x1c-\x1f]{10000,}")
+_SCHEMA = "id long, named boolean, section int, start int, end int, n_tokens long"
 
 
 @lru_cache(maxsize=2)
@@ -36,10 +39,25 @@ def _encoder(ranks: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=tokens, special_tokens={}), lengths
 
 
+def _encoded(encoder: tiktoken.Encoding, text: str) -> list[int]:
+    """The tokens of a text.
+
+    A run of blanks is one piece up to its last blank, which belongs to what
+    follows, so long runs are cut out there and merged on their own.
+    """
+    tokens, start = [], 0
+    for run in _LONG_RUN.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        tokens += encoder.encode_ordinary(text[start : run.start()])
+        tokens += encoder._encode_single_piece(text[run.start() : end])
+        start = end
+    return tokens + encoder.encode_ordinary(text[start:])
+
+
 def token_starts(text: str, ranks: bytes) -> np.ndarray:
     """For each token of ``text``, the code point that its first byte belongs to."""
     encoder, lengths = _encoder(ranks)
-    sizes = lengths[np.array(encoder.encode_ordinary(text), np.int64)]
+    sizes = lengths[np.array(_encoded(encoder, text), np.int64)]
     if text.isascii():
         return np.cumsum(sizes) - sizes
     raw = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
@@ -70,12 +88,14 @@ def count_tokens(documents: DataFrame, ranks: Broadcast[bytes], id_col: str = "d
     section.  Repeated rows are counted as often as they occur.
     """
     given = F.col(sections_col) if sections_col else F.lit(None).cast("array<struct<start:int,end:int>>")
-    rows = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), given.alias("sections"))
+    number = F.col(id_col).cast("long")
+    rows = documents.select(F.coalesce(number, F.lit(0)).alias("id"), number.isNotNull().alias("named"), F.col(text_col).alias("text"),
+                            given.alias("sections"))
 
     def counted(batches):
         for batch in batches:
             parts = []
-            for number, text, sections in zip(batch["id"], batch["text"], batch["sections"]):
+            for number, named, text, sections in zip(batch["id"], batch["named"], batch["text"], batch["sections"]):
                 text = text or ""
                 if sections_col:
                     spans = np.array([(s["start"], s["end"]) for s in (sections if sections is not None else ())], np.int64).reshape(-1, 2)
@@ -86,13 +106,14 @@ def count_tokens(documents: DataFrame, ranks: Broadcast[bytes], id_col: str = "d
                     ends = np.cumsum(sizes)
                     begins = ends - sizes
                 counts, outside = counts_by_section(token_starts(text, ranks.value), begins, ends)
-                parts.append((np.full(len(counts), number), np.arange(len(counts)), begins, ends, counts))
+                parts.append((np.full(len(counts), number), np.full(len(counts), named), np.arange(len(counts)), begins, ends, counts))
                 if outside:
-                    parts.append(([number], [-1], [0], [len(text)], [outside]))
-            columns = [np.concatenate(column) for column in zip(*parts)] if parts else [[]] * 5
-            yield pd.DataFrame(dict(zip(("id", "section", "start", "end", "n_tokens"), columns)))
+                    parts.append(([number], [named], [-1], [0], [len(text)], [outside]))
+            columns = [np.concatenate(column) for column in zip(*parts)] if parts else [[]] * 6
+            yield pd.DataFrame(dict(zip(("id", "named", "section", "start", "end", "n_tokens"), columns)))
 
-    return rows.mapInPandas(counted, _SCHEMA).withColumnRenamed("id", id_col)
+    counts = rows.mapInPandas(counted, _SCHEMA)
+    return counts.select(F.when(F.col("named"), F.col("id")).alias(id_col), "section", "start", "end", "n_tokens")
 
 
 def paragraph_tokens(spark: SparkSession, tables_dir: str, ranks_path: str | None = None) -> DataFrame:
