@@ -86,28 +86,35 @@ def _joined(arrays: list[np.ndarray]) -> np.ndarray:
     return np.concatenate(arrays or [np.empty(0, np.uint64)])
 
 
-def _log_scores(counts: list[np.ndarray], fewest: int, backoff: float) -> tuple[float, int]:
-    """The summed log scores of a text's words, given the corpus counts of its runs by length.
+def _elsewhere(runs: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """How often each run occurs outside its own text."""
+    _, place, own = np.unique(runs, return_inverse=True, return_counts=True)
+    return totals.astype(np.int64) - own[place]
+
+
+def _log_scores(counts: list[np.ndarray], backoff: float) -> tuple[float, int]:
+    """The summed log scores of a text's words, given how often its runs of each length occur elsewhere.
 
     For words scored on their own the logarithm of the corpus size is still to
     be taken off; their number comes second.
     """
-    scores, alone = np.log(counts[0]), np.ones(len(counts[0]), bool)
+    scores, alone = np.log(np.maximum(counts[0], backoff)), np.ones(len(counts[0]), bool)
     for length in range(1, ORDER):
-        seen = counts[length] >= fewest
-        share = np.log(counts[length] / counts[length - 1][:-1])
+        seen = counts[length] > 0
+        share = np.log(np.maximum(counts[length], 1) / np.maximum(counts[length - 1][:-1], 1))
         scores[length:] = np.where(seen, share, scores[length:] + np.log(backoff))
         alone[length:] &= ~seen
     return float(scores.sum()), int(alone.sum())
 
 
-def score_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", *, fewest: int = 3, backoff: float = 0.4,
+def score_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", *, backoff: float = 0.4,
                     part_chars: int = 8_000_000) -> DataFrame:
     """``n_words``, ``log_score`` (the sum over the text) and ``mean_log_score`` of every row's text.
 
-    A word's score is its share after the two words before it.  If that run was
-    seen fewer than ``fewest`` times it says too little, and the score is
-    ``backoff`` times the one with a word less before it.  A text without words
+    A word's score is its share after the two words before it, as counted in all
+    other texts.  If they never have that run, the score is ``backoff`` times the
+    one with a word less before it, and a word that they lack counts as seen
+    ``backoff`` times.  A text without words
     has a sum of 0 and no mean.  Rows that repeat an id are scored as one text;
     rows without an id are counted but not scored.
     """
@@ -138,9 +145,9 @@ def score_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str
         for number, named, text in zip(part["id"], part["named"], found):
             counts = []
             for hashes in text:
-                counts.append(totals[place[start : start + len(hashes)]])
+                counts.append(_elsewhere(hashes, totals[place[start : start + len(hashes)]]))
                 start += len(hashes)
-            rows.append((number, named, len(text[0]), *_log_scores(counts, fewest, backoff)))
+            rows.append((number, named, len(text[0]), *_log_scores(counts, backoff)))
         return pd.DataFrame(rows, columns=["id", "named", "n_words", "log_score", "alone"])
 
     questions = texts.groupBy("part").applyInPandas(asked, "range int, part int, first long, steps binary, times binary")
