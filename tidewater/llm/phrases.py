@@ -27,7 +27,7 @@ from tidewater.llm.tables import read
 from tidewater.session import run_folder
 
 _BITS = 26  # of a key; 2 to this power is the size of a bit map
-_BATCH_BYTES, _HELD, _ROWS = 2_000_000, 2_000_000, 200_000
+_BATCH_BYTES, _HELD, _ROWS = 1_000_000, 1_500_000, 100_000
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _KINDS = np.zeros(256, np.uint8)  # of bytes: 0 in a word, 1 between words, 2 between pieces of text
 _KINDS[[0x20, 0x09]] = 1
