@@ -190,3 +190,18 @@ def test_repeated_rows_do_not_hide_other_ids_with_the_same_vector(spark):
     rows = [(1, [1.0, 2.0])] * 8 + [(2, [1.0, 2.0]), (3, [1.0, 2.0]), (4, [2.0, -1.0])]
     found = nearest.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 1, k=2).collect()
     assert sorted(r["vec_id"] for r in found) == [2, 3]
+
+
+def test_ids_survive_beside_a_missing_one(spark):
+    rows = [(2**60 + 1, "one text", "a"), (2**60 + 3, "another text", "b"), (None, "no id", None), (None, None, "a")]
+    packed = packing.pack(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in packed) == [(0, ""), (0, "no id"), (2**60 + 1, "one text"), (2**60 + 3, "another text")]
+
+
+def test_texts_under_one_id_are_documents_of_their_own(spark):
+    one, two = ("first " * 3 + "text of its own kind here", "second text that has nothing in common with it at all")
+    rows = [(1, one, "x"), (1, two, "y"), (1, two, "y"), (2, two, "z"), (3, one + " indeed", "w"), (None, one, "v")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = [r.text for r in jaccard_join.one_of_each_class(documents).collect()]
+    assert sorted(kept) == sorted([one, one, two] if one + " indeed" not in kept else [one, one, two, one + " indeed"])
+    assert jaccard_join.one_of_each_class(documents.limit(0)).count() == 0

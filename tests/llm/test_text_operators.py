@@ -2,6 +2,7 @@
 
 import math
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -43,6 +44,12 @@ def test_unidentified_documents_go_and_labels_are_filled_in(spark):
     assert kept == {1: "en", 2: "de", 4: "en"}
 
 
+def test_few_labels_follow_the_same_rule(spark, sf001):
+    known = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", "lang").where("lang is not null and n_chars > 1000").limit(16)
+    other = spark.createDataFrame([(-3, "Все люди рождаются свободными и равными", None)], known.schema)
+    assert -3 not in {r["doc_id"] for r in language_id.keep_identified(known.union(other)).collect()}
+
+
 def test_documents_in_an_unlearned_language_go(spark, sf001):
     known = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", "lang")
     letters = np.random.default_rng(0).choice(list("abcdefghijklmnopqrstuvwxyz     "), 2000)
@@ -80,6 +87,32 @@ def test_main_text_in_several_blocks_under_the_body():
     assert html_text.main_text(page) == "\n\n".join(["Title", one, two, "Part", three, one, two])
 
 
+@pytest.mark.parametrize("tag", ["article", "section"])
+def test_a_longer_sidebar_is_no_article(tag):
+    text = "The article is short, but it has some words to say and says them in a single paragraph."
+    side = "".join(f"<p>Teaser number {n} is about something else that could be of interest to you.</p>" for n in range(2))
+    page = f'<body><{tag}><h1 id="Social_impact">Title</h1><p id="ad-hoc">{text}</p></{tag}><div class="left-sidebar">{side}</div></body>'
+    assert html_text.main_text(page) == f"Title\n\n{text}"
+
+
+def test_names_and_titles_of_parts_cost_no_text():
+    page = """<body class="sidebar"><div id="nav"><article><p class="notice">A paragraph that is named like a notice, with words.</p>
+<p>See <a title="The hidden fortress" href="/x?aria-hidden=true">the film</a> and what it says about banners.</p>
+<p hidden>Not this.</p><div style="display: none">Nor this.</div></article></div></body>"""
+    assert html_text.main_text(page) == ("A paragraph that is named like a notice, with words.\n\n"
+                                         "See the film and what it says about banners.")
+
+
+def test_deep_pages_take_seconds():
+    start = time.monotonic()
+    assert html_text.main_text("<table><tr><td>" + "<div>" * 100_000 + "deep<p>er") == "deep\n\ner"
+    assert time.monotonic() - start < 20
+
+
+def test_main_text_of_no_pages(spark):
+    assert html_text.extract_text(spark.createDataFrame([], "html string")).count() == 0
+
+
 def test_main_text_of_odd_pages(spark):
     pages = ["", None, "plain words", "<p>cut off in a t", "<p>a<", "<div>" * 3000 + "deep" + "</div>" * 3000, "<script>never closed"]
     rows = html_text.extract_text(spark.createDataFrame([(p, 1) for p in pages], "html string, text int")).collect()
@@ -111,18 +144,19 @@ def test_fingerprints_of_odd_texts(spark, odd_texts):
     assert all(len(m) == 256 for m in marks) and marks[0] == marks[1] == marks[2] == "0" * 256 and marks[7] == marks[8] != marks[4]
 
 
-def _stupid_backoff(texts, fewest=3):
-    """Log scores by the definition, one word after the other."""
+def _stupid_backoff(texts):
+    """Log scores by the definition, one word after the other, from the runs of all other texts."""
     split = [re.findall(r"[一-鿿]|[^\W_一-鿿]+|[^\w\s]+", (t or "").lower()) for t in texts]
-    grams = Counter(tuple(w[i : i + k]) for w in split for k in (1, 2, 3) for i in range(len(w) - k + 1))
-    size = sum(map(len, split))
+    runs = [Counter(tuple(w[i : i + k]) for k in (1, 2, 3) for i in range(len(w) - k + 1)) for w in split]
+    grams, size = sum(runs, Counter()), sum(map(len, split))
 
-    def score(gram):
+    def score(gram, own):
+        elsewhere = grams[gram] - own[gram]
         if len(gram) == 1:
-            return math.log(grams[gram] / size)
-        return math.log(grams[gram] / grams[gram[:-1]]) if grams[gram] >= fewest else math.log(0.4) + score(gram[1:])
+            return math.log(max(elsewhere, 0.4) / size)
+        return math.log(elsewhere / (grams[gram[:-1]] - own[gram[:-1]])) if elsewhere else math.log(0.4) + score(gram[1:], own)
 
-    return [sum(score(tuple(w[max(0, i - 2) : i + 1])) for i in range(len(w))) for w in split]
+    return [sum(score(tuple(w[max(0, i - 2) : i + 1]), own) for i in range(len(w))) for w, own in zip(split, runs)]
 
 
 def test_language_model_scores_match_the_definition(spark, odd_texts):
@@ -142,6 +176,15 @@ def test_common_words_in_a_senseless_order_score_low(spark):
     assert scores[20] < scores[0] - 3
 
 
+def test_texts_that_occur_twice_score_apart(spark):
+    rng = np.random.default_rng(2)
+    texts = [" ".join(f"w{n}" for n in rng.integers(0, 50, 60)) for _ in range(40)]
+    docs = spark.createDataFrame(list(enumerate([*texts, texts[0], None])), "doc_id long, text string")
+    scores = {r["doc_id"]: r["mean_log_score"] for r in lm_scoring.score_documents(docs).collect()}
+    assert scores[0] == scores[40] > max(scores[i] for i in range(1, 40)) + 2
+    assert lm_scoring.score_documents(docs.limit(0)).count() == 0
+
+
 @pytest.fixture(scope="module")
 def ranks(spark):
     import os
@@ -164,3 +207,21 @@ def test_a_token_belongs_to_the_section_of_its_first_character(spark, ranks):
     rows = {(r["doc_id"], r["section"]): r["n_tokens"] for r in token_counts.count_tokens(docs, ranks, sections_col="parts").collect()}
     first, second = int((starts < 7).sum()), int(((starts >= 9) & (starts < 12)).sum())
     assert rows == {(1, 0): first, (1, 1): second, (1, -1): len(starts) - first - second, (2, -1): len(starts)}
+
+
+def test_token_places_beyond_ascii(ranks):
+    encoder, _ = token_counts._encoder(ranks.value)
+    for text in ("naïve Ünïcode, 中文字 und 👩‍👩‍👧 mixed", "é" * 50, "日本語" * 20 + " ascii"):
+        bytes_before = np.cumsum([0] + [len(c.encode()) for c in text])
+        starts = np.cumsum([0] + [len(t) for t in encoder.decode_tokens_bytes(encoder.encode_ordinary(text))])[:-1]
+        assert token_counts.token_starts(text, ranks.value).tolist() == [int(np.searchsorted(bytes_before, b, "right")) - 1 for b in starts]
+
+
+def test_long_runs_of_blanks(spark, ranks):
+    encoder, _ = token_counts._encoder(ranks.value)
+    for text in ("a" + " " * 30_000 + "b", " " * 20_000, "\n" * 20_000 + "x", "x \n" + " \n\t" * 9_000 + "\n", "a" + "\n" * 15_000 + " b" + " " * 12_000):
+        assert token_counts._encoded(encoder, text) == encoder.encode_ordinary(text)
+    docs = spark.createDataFrame([(2**60 + 1, "a" + " " * 1_000_000 + "b"), (None, "one")], "doc_id long, text string")
+    got = {r.doc_id: r.n_tokens for r in token_counts.count_tokens(docs, ranks).collect()}
+    assert got.keys() == {2**60 + 1, None} and got[2**60 + 1] > 100
+    assert token_counts.count_tokens(docs.limit(0), ranks).count() == 0
