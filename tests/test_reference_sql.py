@@ -62,6 +62,8 @@ CASES = [
     (flights.carrier_on_time_share, flights.CARRIER_ON_TIME_SHARE_SQL),
     (flights.airport_delay_trend, flights.AIRPORT_DELAY_TREND_SQL),
     (clustering.genre_neighbours, clustering.GENRE_NEIGHBOURS_SQL),
+    (flights.delay_factors, flights.DELAY_FACTORS_SQL),
+    (catalog.tracks_by_distinct_song, catalog.TRACKS_BY_DISTINCT_SONG_SQL),
     (clustering.trendsetter_communities, clustering.TRENDSETTER_COMMUNITIES_SQL),
 ]
 

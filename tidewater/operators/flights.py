@@ -118,9 +118,25 @@ def is_valid() -> Column:
     return range_rule() & complete_rule() & schedule_rule("minutes") & actuals_rule()
 
 
-def valid_flights(flights: DataFrame) -> DataFrame:
-    """Distinct rows passing all four rules; every input column is kept."""
-    return flights.filter(is_valid()).distinct()
+#: What the delay reports read of a flight.
+DELAY_COLUMNS = ["carrier", "dest", "dest_state", "year", "month", "day_of_week", "crs_dep", "crs_elapsed", "arr_delay", "cancelled", "distance"]
+
+
+def valid_flights(flights: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Distinct rows passing all four rules; every input column is kept unless ``columns`` names fewer.
+
+    With ``columns``, rows are still told apart by all their values, but only
+    the named ones and a 128-bit digest of the row are shuffled.
+    """
+    valid = flights.filter(is_valid())
+    if columns is None:
+        return valid.distinct()
+    # Adding zero turns -0.0 into the 0.0 that it equals.
+    values = [F.col(f.name) + 0.0 if f.dataType.simpleString() == "double" else F.col(f.name) for f in flights.schema.fields]
+    # A null adds nothing to a hash, so which values are null is hashed too.
+    nulls = F.concat(*[F.col(f.name).isNull().cast("int").cast("string") for f in flights.schema.fields])
+    digests = [F.xxhash64(F.lit(seed), nulls, *values).alias(f"_digest{seed}") for seed in (1, 2)]
+    return valid.select(*columns, *digests).distinct().select(*columns)
 
 
 def valid_flights_by_date(valid_rows: DataFrame, partitions: int | None = None) -> DataFrame:
@@ -351,3 +367,21 @@ def delay_quantiles(valid: DataFrame, accuracy: int = 10000) -> DataFrame:
     return flown.groupBy("carrier").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
         "carrier", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99")
     )
+
+
+def delay_factors(valid: DataFrame) -> DataFrame:
+    """Mean normalised delay by weekday, month, departure hour, distance band and region.
+
+    Each flight with a delay counts once in every factor.  The five sums come
+    from one pass, so the flights are read and shuffled once.
+    """
+    distance = F.col("distance")
+    known = distance.isNotNull() & ~F.isnan(distance) & (F.abs(distance) != float("inf"))
+    levels = {
+        "weekday": F.col("day_of_week").cast("string"), "month": F.col("month").cast("string"),
+        "hour": F.floor(F.col("crs_dep") / 100).cast("string"), "region": F.col("dest_state"),
+        "distance": F.when(known, (F.floor(distance / 250) * 250).cast("string")).otherwise("unknown"),
+    }
+    rows = valid.select(normalized_delay().alias("delay"), F.explode(F.array(*[
+        F.struct(F.lit(factor).alias("factor"), level.alias("level")) for factor, level in levels.items()])).alias("f"))
+    return rows.where("delay is not null").groupBy("f.factor", "f.level").agg(F.count("*").alias("flights"), F.avg("delay").alias("mean_delay"))

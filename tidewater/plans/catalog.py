@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewater.operators import catalog as ops
 from tidewater.operators import graph
@@ -151,6 +154,14 @@ def catalogue_report(spark: SparkSession, tables_dir: str, parallel_jobs: int =
     return spark.createDataFrame(rows, "output string, rows bigint, path string")
 
 
+def tracks_by_distinct_song(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five loudest, longest, fastest and hottest songs, each song once however many albums list it."""
+    songs = _songs(spark, tables_dir)
+    tops = [ops.top_songs(songs, metric).select(F.lit(metric).alias("metric"), "rank", "song_id", "title", F.col(metric).alias("value"))
+            for metric in _SONG_METRICS]
+    return reduce(DataFrame.unionByName, tops)
+
+
 # Reference SQL (DuckDB) over the raw ``songs`` and ``artist_terms`` tables.
 _FINITE = "({c} IS NOT NULL AND NOT isnan({c}) AND NOT isinf({c}))"
 
@@ -170,6 +181,11 @@ CATALOGUE_COUNTS_SQL = (
     "count(DISTINCT CASE WHEN length(artist_id) > 0 AND length(release) > 0 THEN (artist_id, release) END)::BIGINT "
     "AS artist_releases FROM songs"
 )
+_SONG_METRICS = ["loudness", "duration", "tempo", "song_hotness"]
+TRACKS_BY_DISTINCT_SONG_SQL = " UNION ALL ".join(
+    f"SELECT '{metric}' AS metric, row_number() OVER (ORDER BY value DESC, song_id)::INTEGER AS rank, song_id, title, value FROM "
+    f"(SELECT song_id, title, {metric} AS value, row_number() OVER (PARTITION BY song_id ORDER BY {metric} DESC, track_id) AS n FROM songs "
+    f"WHERE length(song_id) > 0 AND {metric} IS NOT NULL AND isfinite({metric})) WHERE n = 1 QUALIFY rank <= 5" for metric in _SONG_METRICS)
 LOUDEST_SONGS_SQL = _top_sql("loudness")
 LONGEST_SONGS_SQL = _top_sql("duration")
 FASTEST_SONGS_SQL = _top_sql("tempo")

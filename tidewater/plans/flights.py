@@ -69,7 +69,7 @@ def busiest_airports(spark: SparkSession, tables_dir: str) -> DataFrame:
 def airline_monthly_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
     flights = _flights(spark, tables_dir)
     top = _top_codes(flights)["carrier"]
-    return ops.monthly_delay_for_top(ops.valid_flights(flights), top, "carrier", "dest").select(
+    return ops.monthly_delay_for_top(ops.valid_flights(flights, ops.DELAY_COLUMNS), top, "carrier", "dest").select(
         "carrier", "dest", "year", "month", "mean_delay", "flights"
     )
 
@@ -77,14 +77,14 @@ def airline_monthly_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
 def airport_monthly_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
     flights = _flights(spark, tables_dir)
     top = _top_codes(flights)["airport"]
-    return ops.monthly_delay_for_top(ops.valid_flights(flights), top, "dest", "carrier").select(
+    return ops.monthly_delay_for_top(ops.valid_flights(flights, ops.DELAY_COLUMNS), top, "dest", "carrier").select(
         "dest", "carrier", "year", "month", "mean_delay", "flights"
     )
 
 
 def _report(flights: DataFrame) -> DataFrame:
     top = _top_codes(flights)
-    report = ops.monthly_delay_report(ops.valid_flights(flights), top["carrier"], top["airport"])
+    report = ops.monthly_delay_report(ops.valid_flights(flights, ops.DELAY_COLUMNS), top["carrier"], top["airport"])
     return report.select("kind", "entity", "partner", "year", "month", "mean_delay")
 
 
@@ -109,23 +109,28 @@ def frequent_partners(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def carrier_on_time_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How punctual every carrier was in every month."""
-    return ops.on_time_share(ops.valid_flights(_flights(spark, tables_dir)))
+    return ops.on_time_share(ops.valid_flights(_flights(spark, tables_dir), ops.DELAY_COLUMNS))
 
 
 def carrier_delay_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How each of the five busiest carriers' mean delay moved from month to month."""
     flights = _flights(spark, tables_dir)
-    return ops.delay_trend(ops.valid_flights(flights), _top_codes(flights)["carrier"], "carrier")
+    return ops.delay_trend(ops.valid_flights(flights, ops.DELAY_COLUMNS), _top_codes(flights)["carrier"], "carrier")
 
 
 def airport_delay_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How arrivals at each of the five busiest destination airports moved in mean delay month to month."""
     flights = _flights(spark, tables_dir)
-    return ops.delay_trend(ops.valid_flights(flights), _top_codes(flights)["airport"], "dest")
+    return ops.delay_trend(ops.valid_flights(flights, ops.DELAY_COLUMNS), _top_codes(flights)["airport"], "dest")
 
 
 def approx_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.delay_quantiles(ops.valid_flights(_flights(spark, tables_dir)))
+    return ops.delay_quantiles(ops.valid_flights(_flights(spark, tables_dir), ops.DELAY_COLUMNS))
+
+
+def delay_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What drives delays: their mean by weekday, month, hour, distance and region."""
+    return ops.delay_factors(ops.valid_flights(_flights(spark, tables_dir), ops.DELAY_COLUMNS))
 
 
 # Reference SQL (DuckDB) over the raw ``flights`` table.  ``tz`` is the
@@ -255,3 +260,10 @@ CARRIER_ON_TIME_SHARE_SQL = (
     "count(*) FILTER (arr_delay <= 0) AS on_time, count(*) FILTER (arr_delay <= 0) / count(*) AS share "
     "FROM flights_valid WHERE cancelled = 0 GROUP BY carrier, year, month"
 )
+_LEVELS = {
+    "weekday": "day_of_week::VARCHAR", "month": "month::VARCHAR", "hour": "(crs_dep // 100)::VARCHAR", "region": "dest_state",
+    "distance": "CASE WHEN distance IS NOT NULL AND isfinite(distance) THEN (floor(distance / 250) * 250)::BIGINT::VARCHAR ELSE 'unknown' END",
+}
+DELAY_FACTORS_SQL = f"WITH {_VALID_CTE}, d AS (SELECT *, {_DELAY} AS delay FROM flights_valid) " + " UNION ALL ".join(
+    f"SELECT '{factor}' AS factor, {level} AS level, count(*)::BIGINT AS flights, avg(delay) AS mean_delay FROM d WHERE delay IS NOT NULL GROUP BY ALL"
+    for factor, level in _LEVELS.items())
