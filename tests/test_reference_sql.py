@@ -3,6 +3,7 @@
 import pytest
 
 from tests.conftest import assert_rows_equal, duck
+from tidewater import streaming
 from tidewater.plans import catalog, clustering, downloads, flights, routing, text
 
 CASES = [
@@ -64,6 +65,9 @@ CASES = [
     (clustering.genre_neighbours, clustering.GENRE_NEIGHBOURS_SQL),
     (flights.delay_factors, flights.DELAY_FACTORS_SQL),
     (catalog.tracks_by_distinct_song, catalog.TRACKS_BY_DISTINCT_SONG_SQL),
+    (routing.safest_connections, routing.SAFEST_CONNECTIONS_SQL),
+    (downloads.suggest_sales_matches, downloads.SUGGEST_SALES_MATCHES_SQL),
+    (streaming.late_jam_report, streaming.LATE_JAM_REPORT_SQL),
     (clustering.trendsetter_communities, clustering.TRENDSETTER_COMMUNITIES_SQL),
 ]
 

@@ -141,6 +141,52 @@ def link_report(labelled: DataFrame) -> DataFrame:
     return counted.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
+def _pieces(key: Column) -> Column:
+    """The different runs of three characters in ``key`` with a blank at each end."""
+    padded = F.concat(F.lit(" "), key, F.lit(" "))
+    return F.array_distinct(F.transform(F.sequence(F.lit(1), F.char_length(key)), lambda i: F.substring(padded, i, F.lit(3))))
+
+
+def _probes(key: Column) -> Column:
+    """Enough of a key's pieces that two keys sharing half of all their pieces share one of these.
+
+    With the pieces of both in one order, here that of their hashes, one of the
+    first half and one more must be common.
+    """
+    hashes = F.array_sort(F.transform(_pieces(key), lambda piece: F.xxhash64(piece)))
+    return F.slice(hashes, F.lit(1), F.floor(F.size(hashes) / 2).cast("int") + 1)
+
+
+def _likeness(one: Column, other: Column) -> Column:
+    a, b = _pieces(one), _pieces(other)
+    both = F.size(F.array_intersect(a, b))
+    return both / (F.size(a) + F.size(b) - both)
+
+
+def suggest_matches(sales: DataFrame, tracks: DataFrame) -> DataFrame:
+    """For each pair of sales keys, the track keys spelled most like it, if at least half alike.
+
+    Likeness is the share of three-character pieces that two keys have in common,
+    the smaller of artist's and title's.  Candidates must share a piece of both
+    names, which finds every pair that is half alike without comparing all.
+    """
+    def probed(keys: DataFrame) -> DataFrame:
+        by_artist = keys.withColumn("_a", F.explode(_probes(F.col(keys.columns[0]))))
+        return by_artist.withColumn("_t", F.explode(_probes(F.col(keys.columns[1]))))
+
+    wanted = sales.groupBy("artist_key", "title_key").agg(F.sum("downloads").cast("long").alias("downloads"))
+    known = tracks.select(F.col("artist_key").alias("_artist"), F.col("title_key").alias("_title")).filter(
+        non_empty("_artist") & non_empty("_title")).distinct()
+    near = probed(wanted.select("artist_key", "title_key")).join(probed(known), ["_a", "_t"])
+    alike = near.withColumn("_like", F.least(
+        _likeness(F.col("artist_key"), F.col("_artist")), _likeness(F.col("title_key"), F.col("_title")))).filter("_like >= 0.5")
+    best = alike.groupBy("artist_key", "title_key").agg(
+        F.min(F.struct((-F.col("_like")).alias("far"), F.col("_artist"), F.col("_title"))).alias("_best"))
+    return wanted.join(best, ["artist_key", "title_key"], "left").select(
+        "artist_key", "title_key", "downloads", F.col("_best._artist").alias("suggested_artist_key"),
+        F.col("_best._title").alias("suggested_title_key"), (-F.col("_best.far")).alias("likeness"))
+
+
 LINK_COLUMNS = ["track_id", "song_id", "artist_key", "title_key", "price", "downloads", "confidence"]
 TRAINING_COLUMNS = [
     "song_id", "track_id", "artist_key", "title_key", "play_count", "jam_count", "price", "downloads",

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tidewater.functions.columns import hhmm_minutes, holds
 from tidewater.operators import flights as fl
@@ -60,6 +61,25 @@ def leg_delay_profile(flights: DataFrame, request_years: list[int]) -> DataFrame
     )
 
 
+def leg_history(flights: DataFrame, request_years: list[int]) -> DataFrame:
+    """The leg profile with ``outcomes``: how many flights ended with which delay or were cancelled.
+
+    Flights are counted per minute of delay before they are gathered, so a
+    leg's array grows with its different delays, not with its flights.
+    """
+    years = sorted({int(y) for y in request_years})
+    history = flights.filter(F.col("year") < max(years, default=0)).filter(history_rule()).distinct()
+    counted = history.groupBy(
+        *PROFILE_KEY, "year", (F.col("cancelled") == 1).alias("cancelled"), effective_delay().alias("delay")
+    ).agg(F.count(F.lit(1)).alias("n"))
+    cutoffs = F.array(*[F.lit(y) for y in years]) if years else F.array().cast("array<int>")
+    fanned = counted.withColumn("before_year", F.explode(F.filter(cutoffs, lambda y: y > F.col("year"))))
+    return fanned.groupBy("before_year", *PROFILE_KEY).agg(
+        F.sum("n").alias("flights"), (F.sum(F.col("delay") * F.col("n")) / F.sum("n")).alias("mean_delay"),
+        F.collect_list(F.struct("cancelled", "delay", "n")).alias("outcomes"),
+    )
+
+
 def relevant_history(flights: DataFrame, requests: DataFrame) -> DataFrame:
     """Flight rows that can be a leg of some request: leaving a requested origin
     or reaching a requested destination in a requested month.
@@ -77,11 +97,12 @@ def relevant_history(flights: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def two_hop_connections(profile: DataFrame, requests: DataFrame, min_layover: int = MIN_LAYOVER,
-                        max_layover: int = MAX_LAYOVER) -> DataFrame:
+                        max_layover: int = MAX_LAYOVER, keep_first: tuple[str, ...] = ()) -> DataFrame:
     """Every feasible (first leg, second leg) pair per request.
 
     Both sides are cut down to the request's month, origin or destination
     before the hub join, so a busy hub only pairs legs of the same request.
+    ``keep_first`` names further columns of the first leg's profile to carry along.
     """
     req = requests.select("request_id", F.col("year").alias("before_year"), "month",
                           F.col("origin").alias("r_origin"), F.col("dest").alias("r_dest"))
@@ -89,7 +110,7 @@ def two_hop_connections(profile: DataFrame, requests: DataFrame, min_layover: in
                          & (profile.origin == req.r_origin)).filter(F.col("dest") != F.col("r_dest")).select(
         "request_id", F.col("dest").alias("hub"), F.col("carrier").alias("leg1_carrier"),
         F.col("crs_dep").alias("leg1_crs_dep"), F.col("crs_arr").alias("leg1_crs_arr"),
-        F.col("mean_delay").alias("leg1_mean_delay"),
+        F.col("mean_delay").alias("leg1_mean_delay"), *keep_first,
     )
     second = profile.join(req, (profile.before_year == req.before_year) & (profile.month == req.month)
                           & (profile.dest == req.r_dest)).filter(F.col("origin") != F.col("r_origin")).select(
@@ -101,10 +122,31 @@ def two_hop_connections(profile: DataFrame, requests: DataFrame, min_layover: in
     pairs = first.join(second, ["request_id", "hub"]).filter((layover > min_layover) & (layover < max_layover))
     return pairs.select(
         "request_id", "hub", "leg1_carrier", "leg1_crs_dep", "leg1_crs_arr", "leg2_carrier", "leg2_crs_dep",
-        "leg2_crs_arr", "leg1_mean_delay", "leg2_mean_delay",
+        "leg2_crs_arr", "leg1_mean_delay", "leg2_mean_delay", *keep_first,
     )
 
 
+def safest_connections(history: DataFrame, requests: DataFrame, min_layover: int = MIN_LAYOVER) -> DataFrame:
+    """All feasible connections of each request, the one that past first legs missed least often first.
+
+    A past flight missed the connection if it was cancelled or left no more than
+    ``min_layover`` minutes between its arrival and the second leg.
+    ``worst_delay`` is the first leg's mean delay plus two standard deviations.
+    """
+    pairs = two_hop_connections(history, requests, min_layover, keep_first=("flights", "outcomes"))
+    timed = pairs.withColumn("layover", (hhmm_minutes("leg2_crs_dep") - hhmm_minutes("leg1_crs_arr")).cast("int"))
+    missed = F.filter("outcomes", lambda o: o["cancelled"] | (F.col("layover") - o["delay"] <= min_layover))
+    squares = F.aggregate("outcomes", F.lit(0.0), lambda total, o: total + o["n"] * (o["delay"] - F.col("leg1_mean_delay")) ** 2)
+    judged = timed.withColumns({
+        "missed": F.aggregate(missed, F.lit(0).cast("long"), lambda total, o: total + o["n"]),
+        "worst_delay": F.col("leg1_mean_delay") + 2 * F.sqrt(squares / F.col("flights")),
+    }).withColumn("miss_share", F.col("missed") / F.col("flights"))
+    legs = [f"{leg}_{part}" for leg in ("leg1", "leg2") for part in ("carrier", "crs_dep", "crs_arr")]
+    order = Window.partitionBy("request_id").orderBy("miss_share", "layover", "hub", *legs)
+    return judged.withColumn("rank", F.row_number().over(order)).select(
+        "request_id", "rank", "hub", *legs, "layover", "flights", "missed", "miss_share", "worst_delay")
+
+
 def _leg_text(year: Column, month: Column, day: Column, dep: Column, arr: Column, carrier: Column,
               origin: Column, dest: Column) -> Column:
     return F.format_string("(%d,%d,%d,%d,%d,%s,%s,%s)", year, month, day, dep, arr, carrier, origin, dest)

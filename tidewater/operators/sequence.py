@@ -67,6 +67,20 @@ def with_running_max_before(df: DataFrame, order_cols: list[str], value_col: str
     return joined.withColumn(out_col, best).drop("_part", "_local", "_carry")
 
 
+def medians(df: DataFrame, group_col: str, value_col: str, median_col: str = "median") -> DataFrame:
+    """The exact median of ``value_col`` in each group; a large group is spread over many ranges."""
+    parts = range_sorted(df.select(group_col, value_col), [group_col, value_col])
+    group = Window.partitionBy(group_col)
+    sizes = parts.groupBy(group_col, "_part").agg(F.count(F.lit(1)).alias("_size")).withColumns({
+        "_total": F.sum("_size").over(group),
+        "_earlier": F.sum("_size").over(group.orderBy("_part")) - F.col("_size"),
+    })
+    place = F.row_number().over(Window.partitionBy(group_col, "_part").orderBy(value_col))
+    placed = parts.withColumn("_place", place).join(sizes, [group_col, "_part"])
+    middle = (F.col("_earlier") + F.col("_place")) * 2 - F.col("_total")
+    return placed.filter(middle.between(0, 2)).groupBy(group_col).agg(F.avg(value_col).alias(median_col))
+
+
 def numbered(df: DataFrame, column: str, number_col: str = "number") -> DataFrame:
     """The distinct values of ``column``, numbered from 0 in ascending order without gaps."""
     parts = range_sorted(df.select(column).distinct(), [column])

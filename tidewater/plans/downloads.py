@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.text import lookup_key
+from tidewater.functions.columns import finite_or_null
+from tidewater.functions.text import link_key, lookup_key
 from tidewater.operators import features as ops
 from tidewater.operators import models
 from tidewater.session import run_folder
@@ -65,6 +66,14 @@ def sales_link_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.link_report(spark.read.schema(labelled.schema).parquet(out))
 
 
+def suggest_sales_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For sales that no track matches, the catalogue track spelled most like them."""
+    tracks = _imputed(spark, tables_dir)
+    labelled = ops.with_link_status(_read(spark, tables_dir, "downloads"), tracks)
+    keys = tracks.select(link_key(F.col("artist_name")).alias("artist_key"), link_key(F.col("title")).alias("title_key"))
+    return ops.suggest_matches(labelled.filter(F.col("status") == "unlinked"), keys)
+
+
 def _training_with_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.training_table(_linked(spark, tables_dir), _read(spark, tables_dir, "jams"), _read(spark, tables_dir, "plays"))
 
@@ -165,6 +174,25 @@ def predict_downloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def forecast_unsold_tracks(spark: SparkSession, tables_dir: str, mode: str = "train", folder: str | None = None) -> DataFrame:
+    """Predicted downloads of every catalogue track without usable sales, at the usual price.
+
+    The boosted model is trained and saved in ``folder``, or with
+    ``mode='load'`` read from there.
+    """
+    if mode == "load":
+        if not folder:
+            raise ValueError("name the folder of the saved model")
+        model = models.train_or_load(None, folder, "gbt", mode, **GBT_PARAMS)
+    else:
+        model, _ = _boosted(spark, tables_dir, folder=folder)
+    tracks = _imputed(spark, tables_dir)
+    sold = _linked(spark, tables_dir).select("track_id").distinct()
+    unsold = tracks.join(sold, "track_id", "left_anti").withColumn("price", F.lit(ops.DEFAULTS["price"]))
+    filled = unsold.withColumns({c: F.coalesce(finite_or_null(c), F.lit(ops.DEFAULTS[c])) for c in ops.SIX})
+    return model.transform(filled).select("track_id", "song_id", "artist_name", "title", "prediction")
+
+
 def regression_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored = stored_training_table(spark, tables_dir)
     model, test = _boosted(spark, tables_dir, stored=stored)
@@ -228,6 +256,26 @@ PLAY_COUNTS_SQL = (
     "(SELECT DISTINCT ON (user_id, song_id) * FROM plays) GROUP BY song_id"
 )
 
+_UNLINKED = (
+    f"tracks AS (SELECT DISTINCT {_KEY.format(c='artist_name')} AS a, {_KEY.format(c='title')} AS t FROM ({IMPUTE_SONG_FEATURES_SQL})), "
+    f"unlinked AS (SELECT artist_key, title_key, sum(downloads)::BIGINT AS downloads FROM ({CLEAN_DOWNLOADS_SQL}) s "
+    "WHERE NOT EXISTS (FROM tracks WHERE a = artist_key AND t = title_key) GROUP BY ALL)"
+)
+_PIECES = "list_distinct([substring(' ' || {k} || ' ', i, 3) for i in range(1, length({k}) + 1)])"
+_ALIKE = "len(list_intersect({a}, {b})) / (len({a}) + len({b}) - len(list_intersect({a}, {b})))"
+SUGGEST_SALES_MATCHES_SQL = (
+    f"WITH {_UNLINKED}, known AS (SELECT a, t, {_PIECES.format(k='a')} AS ap, {_PIECES.format(k='t')} AS tp FROM tracks "
+    f"WHERE length(a) > 0 AND length(t) > 0), wanted AS (SELECT *, {_PIECES.format(k='artist_key')} AS wa, "
+    f"{_PIECES.format(k='title_key')} AS wt FROM unlinked), artists AS (SELECT w.wa, k.ap, "
+    f"{_ALIKE.format(a='w.wa', b='k.ap')} AS likeness FROM (SELECT DISTINCT wa FROM wanted) w, (SELECT DISTINCT ap FROM known) k "
+    "WHERE likeness >= 0.5), near AS (SELECT artist_key, title_key, a, t, "
+    f"least(artists.likeness, {_ALIKE.format(a='wt', b='tp')}) AS likeness FROM wanted JOIN artists USING (wa) JOIN known USING (ap)), "
+    "best AS (SELECT DISTINCT ON (artist_key, title_key) * FROM near WHERE likeness >= 0.5 "
+    "ORDER BY artist_key, title_key, likeness DESC, a, t) "
+    "SELECT artist_key, title_key, downloads, a AS suggested_artist_key, t AS suggested_title_key, likeness "
+    "FROM unlinked LEFT JOIN best USING (artist_key, title_key)"
+)
+
 
 def read_training_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save the training table in the four historic layouts, then read all back.

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewater.operators import flights as ops
+from tidewater.operators import late_flights
 from tidewater.session import run_folder
 from tidewater.sources.tables import read_table
 
@@ -41,6 +43,26 @@ def flight_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.quality_report(_flights(spark, tables_dir))
 
 
+def predict_late_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every flight of the latest year with its chance of arriving late, learned from the years before.
+
+    The distinct valid flights and the model are stored.  Without an earlier
+    year there is nothing to learn from, and no flight is scored.
+    """
+    out = run_folder(spark, "late_flights")
+    valid = ops.valid_flights(_flights(spark, tables_dir), [*late_flights.COLUMNS, "arr_delay", "cancelled"])
+    known = valid.select(*late_flights.COLUMNS, late_flights.late().alias("late"))
+    known.write.partitionBy("year").parquet(f"{out}/flights")
+    stored = spark.read.schema(known.schema).parquet(f"{out}/flights").select(*known.columns)
+    latest = stored.agg(F.max("year")).first()[0]
+    past = stored.filter(F.col("year") < latest)
+    if latest is None or past.isEmpty():
+        return stored.filter(F.lit(False)).withColumn("chance", F.lit(0.0))
+    model = late_flights.fit_lateness(past)
+    model.write().save(f"{out}/model")
+    return late_flights.with_chance(model, stored.filter(F.col("year") == latest))
+
+
 def latest_flight_versions(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Most recently filed version of every flight, merged into a stored table.
 

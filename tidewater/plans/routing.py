@@ -44,6 +44,16 @@ def two_hop_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.two_hop_connections(_request_profile(spark, tables_dir, requests), requests)
 
 
+def safest_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every request's connections, ranked by how often past flights would have missed the second leg."""
+    requests = read_table(spark, tables_dir, "route_requests")
+    flights = ops.relevant_history(read_table(spark, tables_dir, "flights"), requests)
+    history = ops.leg_history(flights, _request_years(requests))
+    out = f"{run_folder(spark, 'leg_history')}/history"
+    history.write.parquet(out)
+    return ops.safest_connections(spark.read.schema(history.schema).parquet(out), requests)
+
+
 def _recommended(spark: SparkSession, tables_dir: str) -> DataFrame:
     requests = read_table(spark, tables_dir, "route_requests")
     return ops.recommend(ops.two_hop_connections(_request_profile(spark, tables_dir, requests), requests), requests)
@@ -115,6 +125,19 @@ def _reference_sql():
         "JOIN profile p2 ON p2.before_year = r.year AND p2.month = r.month AND p2.dest = r.dest "
         f"AND p2.origin <> r.origin AND p2.origin = p1.dest WHERE {layover} > 45 AND {layover} < 720)"
     )
+    scheduled = f"({_HHMM.format(t='c.leg2_crs_dep')} - {_HHMM.format(t='c.leg1_crs_arr')})"
+    legs = "leg1_carrier, leg1_crs_dep, leg1_crs_arr, leg2_carrier, leg2_crs_dep, leg2_crs_arr"
+    safest = (
+        f"WITH {connections}, past AS (SELECT c.request_id, c.hub, {legs}, ({scheduled})::INTEGER AS layover, "
+        "coalesce(h.cancelled = 1, false) AS gone, CASE WHEN h.cancelled = 1 THEN 720.0 ELSE greatest(h.arr_delay, 0) END AS late "
+        "FROM conn c JOIN hist h ON h.year < c.year AND h.month = c.month AND h.origin = c.r_origin AND h.dest = c.hub "
+        "AND h.carrier = c.leg1_carrier AND h.crs_dep = c.leg1_crs_dep AND h.crs_arr = c.leg1_crs_arr), "
+        f"judged AS (SELECT request_id, hub, {legs}, layover, count(*)::BIGINT AS flights, "
+        "count(*) FILTER (WHERE gone OR layover - late <= 45)::BIGINT AS missed, "
+        "avg(late) + 2 * stddev_pop(late) AS worst_delay FROM past GROUP BY ALL) "
+        "SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY missed / flights, layover, hub, "
+        f"{legs})::INTEGER AS rank, hub, {legs}, layover, flights, missed, missed / flights AS miss_share, worst_delay FROM judged"
+    )
     recs = (
         f"{connections}, recs AS (SELECT *, 1 AS score, format('[({{}},{{}},{{}},{{}},{{}},{{}},{{}},{{}}),"
         "({},{},{},{},{},{},{},{})]', year, month, day, leg1_crs_dep, leg1_crs_arr, leg1_carrier, r_origin, hub, "
@@ -141,6 +164,7 @@ def _reference_sql():
             f"WITH {connections} SELECT request_id, hub, leg1_carrier, leg1_crs_dep, leg1_crs_arr, leg2_carrier, "
             "leg2_crs_dep, leg2_crs_arr, leg1_mean_delay, leg2_mean_delay FROM conn"
         ),
+        "safest_connections": safest,
         "recommend_itineraries": (
             f"WITH {recs} SELECT request_id, hub, leg1_carrier, leg1_crs_dep, leg1_crs_arr, leg2_carrier, leg2_crs_dep, "
             "leg2_crs_arr, score, itinerary FROM recs"
@@ -156,6 +180,7 @@ def _reference_sql():
 _ROUTING_SQL = _reference_sql()
 LEG_DELAY_PROFILE_SQL = _ROUTING_SQL["leg_delay_profile"]
 TWO_HOP_CONNECTIONS_SQL = _ROUTING_SQL["two_hop_connections"]
+SAFEST_CONNECTIONS_SQL = _ROUTING_SQL["safest_connections"]
 RECOMMEND_ITINERARIES_SQL = _ROUTING_SQL["recommend_itineraries"]
 BACKTEST_ITINERARIES_SQL = _ROUTING_SQL["backtest_itineraries"]
 BACKTEST_SUMMARY_SQL = _ROUTING_SQL["backtest_summary"]
