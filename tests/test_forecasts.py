@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import run_folders
 from tidewater.operators import late_flights as ops
+from tidewater.operators.features import suggest_matches
 from tidewater.operators.sequence import medians
 from tidewater.plans import downloads, flights
 
@@ -50,6 +51,16 @@ def test_every_track_is_sold_or_forecast(spark, sf001):
     assert {r.track_id: pytest.approx(r.prediction) for r in again.collect()} == first
 
 
+def test_misspelled_sales_find_their_track(spark):
+    # made-up names, each sale with a slip; "beatles" has two equally near titles, "abba" none near enough
+    tracks = [("thebeatles", "yesterday"), ("thebeatles", "yesterdax"), ("thebeatles", "help"), ("abba", "waterloo"), ("", "yesterday"), (None, "help")]
+    sales = [("thebeatle", "yesterdaz", 3), ("thebeatle", "yesterdaz", 4), ("abba", "fernando", 5), ("abbba", "waterlo", 1)]
+    got = suggest_matches(spark.createDataFrame(sales, "artist_key string, title_key string, downloads long"),
+                          spark.createDataFrame(tracks, "artist_key string, title_key string"))
+    assert {tuple(r)[:5] for r in got.collect()} == {
+        ("thebeatle", "yesterdaz", 7, "thebeatles", "yesterdax"), ("abba", "fernando", 5, None, None), ("abbba", "waterlo", 1, "abba", "waterloo")}
+
+
 def test_medians_of_groups_over_several_ranges(spark):
     rows = [("a", float(i * 37 % 101)) for i in range(100)] + [("b", 3.0), ("c", 1.0), ("c", 1.0), ("c", 9.0), ("d", 2.0), ("d", 5.0)]
     got = {r["g"]: r["median"] for r in medians(spark.createDataFrame(rows, "g string, v double"), "g", "v").collect()}

@@ -147,14 +147,30 @@ def _pieces(key: Column) -> Column:
     return F.array_distinct(F.transform(F.sequence(F.lit(1), F.char_length(key)), lambda i: F.substring(padded, i, F.lit(3))))
 
 
-def _probes(key: Column) -> Column:
-    """Enough of a key's pieces that two keys sharing half of all their pieces share one of these.
+_PIECE_GROUPS = 4096
 
-    With the pieces of both in one order, here that of their hashes, one of the
-    first half and one more must be common.
+
+def _piece_group(piece: Column) -> Column:
+    return F.pmod(F.xxhash64(piece), F.lit(_PIECE_GROUPS)).cast("int")
+
+
+def _piece_counts(keys: DataFrame) -> Column:
+    """How often the pieces of each group of pieces occur in the columns of ``keys``, as a constant array."""
+    pieces = F.explode(F.flatten(F.array(*[_pieces(F.col(c)) for c in keys.columns]))).alias("piece")
+    counts = [0] * _PIECE_GROUPS
+    for row in keys.select(pieces).groupBy(_piece_group(F.col("piece")).alias("place")).count().collect():
+        counts[row["place"]] = row["count"]
+    return F.split(F.lit(",".join(map(str, counts))), ",").cast("array<long>")
+
+
+def _probes(key: Column, counts: Column) -> Column:
+    """The rarer half of a key's pieces and one more, as hashes.
+
+    With the pieces of all keys in one order, two keys that share half of all
+    their pieces have at least one of these in common.
     """
-    hashes = F.array_sort(F.transform(_pieces(key), lambda piece: F.xxhash64(piece)))
-    return F.slice(hashes, F.lit(1), F.floor(F.size(hashes) / 2).cast("int") + 1)
+    ordered = F.array_sort(F.transform(_pieces(key), lambda p: F.struct(F.get(counts, _piece_group(p)).alias("n"), F.xxhash64(p).alias("hash"))))
+    return F.slice(ordered, F.lit(1), F.floor(F.size(ordered) / 2).cast("int") + 1)["hash"]
 
 
 def _likeness(one: Column, other: Column) -> Column:
@@ -170,14 +186,17 @@ def suggest_matches(sales: DataFrame, tracks: DataFrame) -> DataFrame:
     the smaller of artist's and title's.  Candidates must share a piece of both
     names, which finds every pair that is half alike without comparing all.
     """
-    def probed(keys: DataFrame) -> DataFrame:
-        by_artist = keys.withColumn("_a", F.explode(_probes(F.col(keys.columns[0]))))
-        return by_artist.withColumn("_t", F.explode(_probes(F.col(keys.columns[1]))))
-
     wanted = sales.groupBy("artist_key", "title_key").agg(F.sum("downloads").cast("long").alias("downloads"))
     known = tracks.select(F.col("artist_key").alias("_artist"), F.col("title_key").alias("_title")).filter(
         non_empty("_artist") & non_empty("_title")).distinct()
-    near = probed(wanted.select("artist_key", "title_key")).join(probed(known), ["_a", "_t"])
+    counts = _piece_counts(known)
+
+    def probed(keys: DataFrame) -> DataFrame:
+        artist, title = keys.columns
+        pairs = F.flatten(F.transform(_probes(F.col(artist), counts), lambda a: F.transform(F.col("_titles"), lambda t: F.xxhash64(a, t))))
+        return keys.withColumn("_titles", _probes(F.col(title), counts)).select(artist, title, F.explode(pairs).alias("_probe"))
+
+    near = probed(wanted.select("artist_key", "title_key")).join(probed(known), "_probe").drop("_probe").distinct()
     alike = near.withColumn("_like", F.least(
         _likeness(F.col("artist_key"), F.col("_artist")), _likeness(F.col("title_key"), F.col("_title")))).filter("_like >= 0.5")
     best = alike.groupBy("artist_key", "title_key").agg(
