@@ -1,11 +1,12 @@
 """Removal of lines that many documents repeat, with levelled sorted runs of line hashes.
 
-Documents pass in batches, from the newest id to the oldest.  The keys of
-lines kept so far lie in sorted runs in the shared folder.  Each batch is
-merge-anti-joined with the runs: a key that they lack is kept in the newest
-document of the batch that holds it, and joins the runs as a run of its own.
-Once a level has ``fanout`` runs, they are merged into one run of the next
-level, so a batch meets few runs however many came before.
+Documents pass in batches, from the newest id to the oldest.  The keys of all
+lines met so far lie in sorted runs in the shared folder.  Each batch is
+merge-joined with the runs: keys that they lack become a run of their own, with
+the newest document of the batch as keeper of the line; keys that they hold are
+repeats and only add to the number of documents.  Once a level has ``fanout``
+runs, they are merged into one run of the next level, so a batch meets few runs
+however many came before.
 
 Everything is DataFrame code; only hashes are shuffled until the repeated
 lines of each document are known.
@@ -40,64 +41,78 @@ def _hashes(line: Column, min_chars: int) -> Column:
 
 
 class SortedRuns:
-    """Sorted runs of line hashes in one folder, grouped in levels of growing size."""
+    """Sorted runs of line hashes in one folder, in levels of growing size; no key is in two runs.
 
-    def __init__(self, spark: SparkSession, folder: str, fanout: int = 4):
+    A row holds a key, the number of documents with it in its batch, and the newest of them.
+    """
+
+    _SCHEMA = "h1 long, h2 long, docs long, keeper long, run int, repeated boolean"
+
+    def __init__(self, spark: SparkSession, folder: str, fanout: int = 3):
         self.spark, self.folder, self.fanout = spark, folder, fanout
-        self.levels: list[list[str]] = [[]]
-        self._schema = "h1 long, h2 long, keeper long"
+        self.levels: list[list[int]] = [[]]
         self._written = 0
 
+    def _stored(self) -> DataFrame:
+        return self.spark.read.schema(self._SCHEMA).parquet(self.folder) if self._written else self.spark.createDataFrame([], self._SCHEMA)
+
+    def _runs(self, numbers: list[int]) -> DataFrame:
+        return self._stored().where(F.col("run").isin(numbers) & ~F.col("repeated")).drop("run", "repeated")
+
     def rows(self) -> DataFrame:
-        """All keys of all runs, each with the document that keeps its line."""
-        paths = [path for level in self.levels for path in level]
-        return self.spark.read.schema(self._schema).parquet(*paths) if paths else self.spark.createDataFrame([], self._schema)
+        """Every key once, as its first batch had it."""
+        return self._runs([number for level in self.levels for number in level])
+
+    def repeats(self) -> DataFrame:
+        """Keys that a batch found in the runs, once for each such batch."""
+        return self._stored().where("repeated").drop("run", "repeated")
 
     def add(self, keys: DataFrame) -> None:
-        """Stores ``keys`` as a new run and merges levels that are full."""
-        self.levels[0].append(self._write(keys))
+        """Stores the keys that no run holds as a new run, the others as repeats, and merges full levels."""
+        held = self.rows().select(*_KEY, F.lit(True).alias("held")).hint("merge")
+        met = keys.join(held, _KEY, "left").withColumn("repeated", F.col("held").isNotNull()).drop("held")
+        self.levels[0].append(self._write(met))
         for depth, level in enumerate(self.levels):
             if len(level) < self.fanout:
                 break
-            merged = self._write(self.spark.read.schema(self._schema).parquet(*level))
+            merged = self._write(self._runs(level).repartition(*_KEY).withColumn("repeated", F.lit(False)))
             self.levels[depth] = []
             if depth + 1 == len(self.levels):
                 self.levels.append([])
             self.levels[depth + 1].append(merged)
 
-    def _write(self, keys: DataFrame) -> str:
+    def _write(self, rows: DataFrame) -> int:
         self._written += 1
-        path = f"{self.folder}/run-{self._written}"
-        keys.select("h1", "h2", "keeper").repartition(*_KEY).sortWithinPartitions(*_KEY).write.parquet(path)
-        return path
+        path = f"{self.folder}/run={self._written}"
+        rows.sortWithinPartitions("repeated", *_KEY).write.partitionBy("repeated").parquet(path)
+        return self._written
 
 
 def repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", *, min_docs: int = 5,
-                   min_chars: int = 40, batches: int = 6, fanout: int = 3) -> DataFrame:
+                   min_chars: int = 40, batches: int = 4, fanout: int = 3) -> DataFrame:
     """The hashes (array ``dropped``) of the lines that each document loses; documents that lose none are absent."""
     spark = documents.sparkSession
     folder = run_folder(spark, "line-runs")
+    documents = documents.where(F.col(id_col).isNotNull())
+    edges = documents.select(F.percentile_approx(id_col, [i / batches for i in range(1, batches)], 1000)).first()[0] or []
+    edges = sorted(set(edges))
+    batch = sum((F.when(F.col("doc") > edge, 1).otherwise(0) for edge in edges), F.lit(0))
+
     found = F.array_distinct(F.transform(_lines(F.col(text_col)), lambda line: _hashes(line, min_chars)))
     held = documents.select(F.col(id_col).alias("doc"), F.explode(found).alias("key")).where("key is not null")
-    held.select("doc", "key.*").distinct().write.parquet(f"{folder}/held")
-    held = spark.read.schema("doc long, h1 long, h2 long").parquet(f"{folder}/held")
-    common = held.groupBy(*_KEY).agg(F.count("*").alias("docs")).where(F.col("docs") >= min_docs)
-    common.select(*_KEY).write.parquet(f"{folder}/common")
-    # From stored tables, Spark splits the rows of a line that very many documents hold.
-    held = held.join(spark.read.schema("h1 long, h2 long").parquet(f"{folder}/common"), _KEY)
-
-    edges = held.select(F.percentile_approx("doc", [i / batches for i in range(1, batches)], 1000)).first()[0] or []
-    bounds = [None, *sorted(set(edges)), None]
-    runs = SortedRuns(spark, folder, fanout)
-    for low, high in reversed(list(zip(bounds, bounds[1:]))):
-        batch = held
-        if low is not None:
-            batch = batch.where(F.col("doc") > low)
-        if high is not None:
-            batch = batch.where(F.col("doc") <= high)
-        newest = batch.groupBy(*_KEY).agg(F.max("doc").alias("keeper"))
-        runs.add(newest.join(runs.rows().hint("merge"), _KEY, "left_anti"))
-    lost = held.join(runs.rows(), _KEY).where("doc <> keeper")
+    held.select("doc", "key.*").distinct().withColumn("batch", batch).write.partitionBy("batch").parquet(f"{folder}/held")
+    held = spark.read.schema("doc long, h1 long, h2 long, batch int").parquet(f"{folder}/held")
+
+    runs = SortedRuns(spark, f"{folder}/runs", fanout)
+    for number in reversed(range(len(edges) + 1)):
+        keys = held.where(F.col("batch") == number).groupBy(*_KEY)
+        runs.add(keys.agg(F.count("*").alias("docs"), F.max("doc").alias("keeper")))
+    again = runs.repeats().groupBy(*_KEY).agg(F.sum("docs").alias("more"))
+    common = runs.rows().join(again, _KEY, "left").where(F.col("docs") + F.coalesce("more", F.lit(0)) >= min_docs)
+    common.select(*_KEY, "keeper").write.parquet(f"{folder}/common")
+    common = spark.read.schema("h1 long, h2 long, keeper long").parquet(f"{folder}/common")
+    # The next grouping is by document, so Spark may split the rows of a line that very many documents hold.
+    lost = held.join(common, _KEY).where("doc <> keeper")
     return lost.groupBy(F.col("doc").alias(id_col)).agg(F.collect_list(F.struct(*_KEY)).alias("dropped"))
 
 
