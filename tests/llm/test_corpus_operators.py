@@ -158,7 +158,7 @@ def _vectors(spark, count=3000):
 def test_nearest_vectors_against_brute_force(spark):
     rows, vectors = _vectors(spark)
     found = defaultdict(list)
-    for r in nearest.nearest(vectors, F.col("vec_id") % 50 == 0, entries=600, share=0.2, block_rows=100).orderBy("query_id", "rank").collect():
+    for r in nearest.nearest(vectors, F.col("vec_id") % 50 == 0, entries=600, share=0.2, block_rows=100, query_rows=25).orderBy("query_id", "rank").collect():
         found[r["query_id"]].append((r["vec_id"], r["score"]))
     ids, x = np.array([i for i, _ in rows]), np.array([v for _, v in rows], float)
     x /= np.linalg.norm(x, axis=1, keepdims=True)

@@ -70,7 +70,7 @@ def usable(vector: F.Column) -> F.Column:
 
 def nearest(vectors: DataFrame, is_query: F.Column, id_col: str = "vec_id", vector_col: str = "embedding", *, k: int = 5,
             share: float = 0.5, entries: int = 3000, cell_rows: int = 10, most_centroids: int = 256,
-            sample_rows: int = 20_000, block_rows: int = 4096) -> DataFrame:
+            sample_rows: int = 20_000, block_rows: int = 4096, query_rows: int = 4096) -> DataFrame:
     """The ``k`` nearest other rows of every row that ``is_query`` holds for: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     ``score`` is the exact cosine; ties go to the smaller id.  A query visits
@@ -80,6 +80,9 @@ def nearest(vectors: DataFrame, is_query: F.Column, id_col: str = "vec_id", vect
     vectors; every row is indexed.  Vectors that are null, zero or not finite take
     no part, nor do those of another length than most.  Rows that repeat an id are
     one entry each, but never a neighbour of their own id.
+
+    A task compares about ``query_rows`` queries with ``block_rows`` entries at a
+    time, however many there are of either.
     """
     spark = vectors.sparkSession
     folder = run_folder(spark, "vector-index")
@@ -133,7 +136,11 @@ def nearest(vectors: DataFrame, is_query: F.Column, id_col: str = "vec_id", vect
                           for i in (visited & (held > 0)).any(1).nonzero()[0] for block in range(blocks[i])]
             yield pd.DataFrame(found, columns=["id", "vector", "first", "block", "visited"])
 
-    visit = rows.where("query").select("id", "vector").distinct().mapInPandas(
+    asked = rows.where("query").select("id", "vector")
+    n_asked = asked.count()
+    # A search for cells is long for its few bytes, so the number of tasks follows the queries.
+    tasks = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-n_asked // 64)))
+    visit = asked.repartition(tasks, "id").distinct().mapInPandas(
         visits, "id long, vector array<double>, first int, block int, visited binary")
 
     @F.pandas_udf("int")
@@ -163,7 +170,12 @@ def nearest(vectors: DataFrame, is_query: F.Column, id_col: str = "vec_id", vect
 
     entry = entry.withColumns({"first": F.floor(F.col("cell") / held.shape[1]).cast("int"), "second": F.col("cell") % held.shape[1]})
     entry = entry.withColumn("block", block_of("first", F.xxhash64("id")))
-    found = visit.groupBy("first", "block").cogroup(entry.groupBy("first", "block")).applyInPandas(rank, _FOUND)
+    # Queries come in parts of bounded size; each part meets its own copy of the entries.
+    parts = max(1, -(-n_asked // query_rows))
+    visit = visit.withColumn("part", F.pmod(F.xxhash64(F.lit(1), "id"), F.lit(parts)).cast("int"))
+    entry = entry.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    task = ["first", "block", "part"]
+    found = visit.groupBy(*task).cogroup(entry.groupBy(*task)).applyInPandas(rank, _FOUND)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
