@@ -77,3 +77,14 @@ def test_unicode_letter_counts_brute_force(spark, sf001):
 def test_corpus_mean_ordered(spark, sf001):
     words = [r["word"] for r in jobs.corpus_neighborhood_mean(spark, sf001).select("word").collect()]
     assert words == sorted(words)
+
+
+def test_small_batches_of_lines_change_nothing(spark, odd):
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    whole = jobs.corpus_neighborhood_mean(spark, odd).collect()
+    spark.conf.set(setting, "3")
+    try:
+        assert jobs.corpus_neighborhood_mean(spark, odd).collect() == whole and whole
+    finally:
+        spark.conf.set(setting, before)

@@ -163,7 +163,8 @@ def corpus_neighbourhoods(lines: DataFrame, scores: Column, k: int = 2) -> DataF
     partition, from which the driver works out, per partition, the ``k``
     scores just before and after it (a handful of numbers per partition,
     broadcast to the executors).  Each partition then computes its sums in
-    one vectorised pass and pre-aggregates by word.
+    one vectorised pass and adds them up by word within every batch of lines,
+    so its memory does not grow with the partition.
     """
     from tidewater.operators.sequence import range_sorted
 
@@ -212,13 +213,16 @@ def corpus_neighbourhoods(lines: DataFrame, scores: Column, k: int = 2) -> DataF
         left = right = None
         pend_w = np.array([], dtype=object)
         pend_s = np.zeros(0)
-        out = []
 
         def window_sums(seq: np.ndarray, count: int) -> np.ndarray:
             c = np.concatenate([[0.0], np.cumsum(seq)])
             j = np.arange(k, k + count)
             return c[j + k + 1] - c[j - k] - seq[j]
 
+        def by_word(words: np.ndarray, totals: np.ndarray) -> pd.DataFrame:
+            grouped = pd.DataFrame({"word": words, "score": totals}).groupby("word", sort=False)["score"]
+            return grouped.agg(total="sum", n="count").reset_index().astype({"n": "int64"})
+
         for b in batches:
             if len(b) == 0:
                 continue
@@ -231,18 +235,14 @@ def corpus_neighbourhoods(lines: DataFrame, scores: Column, k: int = 2) -> DataF
             ready = len(s) - k
             if ready > 0:
                 seq = np.concatenate([left, s])
-                out.append(pd.DataFrame({"word": w[:ready], "score": window_sums(seq, ready)}))
+                yield by_word(w[:ready], window_sums(seq, ready))
                 left = seq[ready:ready + k]
                 pend_w, pend_s = w[ready:], s[ready:]
             else:
                 pend_w, pend_s = w, s
         if left is not None and len(pend_s):
             seq = np.concatenate([left, pend_s, right])
-            out.append(pd.DataFrame({"word": pend_w, "score": window_sums(seq, len(pend_s))}))
-        if out:
-            frame = pd.concat(out, ignore_index=True)
-            agg = frame.groupby("word", sort=False)["score"].agg(["sum", "count"]).reset_index()
-            yield agg.rename(columns={"sum": "total", "count": "n"}).astype({"n": "int64"})
+            yield by_word(pend_w, window_sums(seq, len(pend_s)))
 
     partial = ranged.select("_part", "w", "s").mapInPandas(sums, "word string, total double, n long")
     return partial.groupBy("word").agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
