@@ -60,6 +60,16 @@ def test_commonality_salting_is_exact(spark):
     assert all(plain[(b, a)] == s for (a, b), s in plain.items())
 
 
+def test_pairs_of_artists_are_complete_where_they_are_made(spark):
+    rows = [(f"A{i}", t) for i in range(30) for t in ("rock", f"t{i % 4}", f"u{i % 7}") for _ in range(1 + i % 2)]
+    found = graph.artist_commonality(spark.createDataFrame(rows, "artist_id string, term string"), pairs_per_task=100)
+    tags = {a: Counter(t for b, t in rows if a == b) for a, _ in rows}
+    want = {(a, b, sum(n * tags[b][t] for t, n in tags[a].items())) for a in tags for b in tags if a != b}
+    assert sorted(map(tuple, found.collect())) == sorted(want)
+    # no pair is sent to another task to be added up
+    assert "artist_b" not in "".join(line for line in found._jdf.queryExecution().toString().splitlines() if "Exchange" in line)
+
+
 def test_edges_trim_and_drop_headers(spark):
     raw = spark.createDataFrame(
         [("artist_id", "term"), (" A ", " rock "), ("A", "rock"), ("B", "  "), ("", "x"), ("\tC", "jazz\t")],
