@@ -122,6 +122,14 @@ def test_genre_neighbours_brute_force(spark):
     assert not any(r[0] == "B" for r in got)
 
 
+def test_neighbours_need_only_the_closest_pairs_of_each_group(spark):
+    rows = [(f"A{i:02}", t) for i in range(40) for t in ("rock", f"t{i % 3}", f"u{i % 5}") for _ in range(1 + i % 2)]
+    terms = spark.createDataFrame(rows, "artist_id string, term string")
+    few = graph.artist_commonality(terms, pairs_per_task=50, closest=3)  # larger blocks of 20 artists
+    assert few.count() < graph.artist_commonality(terms).count() / 2
+    assert sorted(graph.genre_neighbours(few, 3).collect()) == sorted(graph.genre_neighbours(graph.artist_commonality(terms), 3).collect())
+
+
 def test_artist_directory(spark):
     rows = [{"artist_id": "A", "artist_name": n, "song_id": s, "year": y}
             for n, s, y in [("b", "S1", 0), ("a", "S1", 1999), ("", "", 2004), (None, None, None)]]

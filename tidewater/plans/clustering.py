@@ -117,13 +117,13 @@ def trendsetters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.trendsetters(artist_popularity(spark, tables_dir))
 
 
-def artist_commonality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return graph.artist_commonality(graph.term_edges(read_table(spark, tables_dir, "artist_terms")))
+def artist_commonality(spark: SparkSession, tables_dir: str, closest: int | None = None) -> DataFrame:
+    return graph.artist_commonality(graph.term_edges(read_table(spark, tables_dir, "artist_terms")), closest=closest)
 
 
 def genre_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each artist's ten closest artists by number of shared genre tags."""
-    return graph.genre_neighbours(artist_commonality(spark, tables_dir))
+    return graph.genre_neighbours(artist_commonality(spark, tables_dir, closest=10), 10)
 
 
 def trendsetter_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
