@@ -2,6 +2,7 @@
 
 import os
 import random
+import sys
 
 import numpy as np
 import pytest
@@ -27,6 +28,15 @@ def test_ids_equal_those_of_whole_texts(name):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole, text[:80]
 
 
+def test_kept_words_take_bounded_memory():
+    encoder = ChunkEncoder(Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
+    most = 0
+    for start in range(0, 1_000_000, 50_000):  # made-up words, all different
+        encoder.encode(" ".join(f"w{i:x}" for i in range(start, start + 50_000)))
+        most = max(most, sum(sys.getsizeof(word) + sys.getsizeof(ids) for word, ids in encoder.words.items()) + sys.getsizeof(encoder.words))
+    assert most < 120_000_000
+
+
 def test_joins_that_disagree_are_encoded_as_one():
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     tokenizer.add_tokens([AddedToken("new york", normalized=False)])

@@ -27,7 +27,7 @@ from tidewater.llm.tables import read
 
 #: Characters that the rolling hash sees, and those before and after a cut that decide whether its two sides meet cleanly.
 WINDOW, BEFORE, AFTER = 12, 2, 2
-_CHUNK_BYTES, _WORD_BYTES = 40_000_000, 250_000_000  # what a worker keeps of chunks and of words before it starts afresh
+_CHUNK_BYTES, _WORD_BYTES = 40_000_000, 100_000_000  # what a worker keeps of chunks and of words before it starts afresh
 _YIELD_BYTES = 4_000_000
 
 
@@ -75,6 +75,7 @@ class ChunkEncoder:
             at = [next(i for i in range(min(BEFORE, len(a) - 1), -1, -1) if a[i] in " \n") for a in new]
             ids = self._ids([part for a, i in zip(new, at) for part in (a[:i], a[i:], a)])
             self.agreeing.update((a, ids[3 * k] + ids[3 * k + 1] == ids[3 * k + 2]) for k, a in enumerate(new))
+            self._word_size += 150 * len(new)
         if not all(map(self.agreeing.__getitem__, around)):
             agree = np.array([self.agreeing[a] for a in around], bool)
             places, ends = places[agree], ends[agree]
