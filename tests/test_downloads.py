@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from tests.conftest import run_folders
 from tidewater.functions.text import lookup_key
 from tidewater.operators import features as ops
 from tidewater.operators import models
@@ -101,7 +102,9 @@ def test_predictions_for_every_query(spark, sf001):
 
 
 def test_ablation_leaves_each_feature_out_once(spark, sf001):
+    before = run_folders(spark, "forest")
     rows = {r["left_out"]: (r["features"], r["rmse"]) for r in jobs.feature_ablation(spark, sf001).collect()}
+    assert len(run_folders(spark, "forest") - before) == len(rows)  # each forest is stored, not kept on the driver
     assert set(rows) == {"none", *ops.FEATURES}
     assert rows["none"][0] == len(ops.FEATURES)
     assert all(n == len(ops.FEATURES) - 1 for k, (n, _) in rows.items() if k != "none")
