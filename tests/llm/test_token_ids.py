@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import AddedToken, Tokenizer
 
+from tidewater.llm import token_ids
 from tidewater.llm.token_ids import ChunkEncoder, decode_documents, encode_documents, read_vocabulary
 
 
@@ -37,6 +38,19 @@ def test_kept_words_take_bounded_memory():
     assert most < 120_000_000
 
 
+def test_older_words_are_not_encoded_again(monkeypatch):
+    monkeypatch.setattr(token_ids, "_WORD_BYTES", 100_000)
+    encoder = ChunkEncoder(Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
+    words = [f" word{i:x}" for i in range(1000)]  # made-up words, all different
+    for start in range(0, 1000, 100):
+        encoder.encode("".join(words[start : start + 100]))
+    asked, encode = [], encoder._ids
+    monkeypatch.setattr(encoder, "_ids", lambda texts: asked.extend(texts) or encode(texts))
+    text = "".join(reversed(words))
+    assert np.frombuffer(encoder.encode(text), "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert not [text for text in asked if len(text) > 4]
+
+
 def test_joins_that_disagree_are_encoded_as_one():
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     tokenizer.add_tokens([AddedToken("new york", normalized=False)])
